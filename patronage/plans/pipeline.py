@@ -101,15 +101,25 @@ class Sources:
 
 
 def run_customer_analytics(
-    spark: SparkSession, env: Environment, sources: Sources, clock: RunClock, rules: CleaningRules | None = None
+    spark: SparkSession,
+    env: Environment,
+    sources: Sources,
+    clock: RunClock,
+    rules: CleaningRules | None = None,
+    on_stage=None,
 ) -> DataFrame:
-    """Ingest, catalogue, clean and publish one environment; one row per published table."""
+    """Ingest, catalogue, clean and publish one environment; one row per published table.
+
+    ``on_stage(name)`` is called as each stage starts, for monitoring.
+    """
     bronze_root, bronze_db = env.zone_root("bronze"), env.database("bronze")
     silver_db, gold_db = env.database("silver"), env.database("gold")
     rows: list[tuple[str, str, int]] = []
 
     def stage(name, fn):
         log.info("stage %s: start", name)
+        if on_stage is not None:
+            on_stage(name)
         try:
             out = fn()
         except Exception as exc:
