@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from patronage.config import CleaningRules, RunClock
 from patronage.functions import days_since, full_name, recency_segment, zero_if_null
 from patronage.operators.aggregates import group_by_profile, order_totals, scale_totals
-from patronage.operators.joins import customer_row_counts, join_customer_attributes
+from patronage.operators.filters import add_audit_columns
+from patronage.operators.joins import customer_row_counts, join_customer_attributes, join_customer_orders
 from patronage.plans.silver import qualifying_orders
 
 FACT_COLUMNS = [
@@ -59,9 +60,7 @@ def order_fact(orders: DataFrame, customers: DataFrame, clock: RunClock) -> Data
     """Every silver order paired with every silver customer row of its id."""
     attrs = ["customer_sk", "first_name", "last_name", "email", "country"]
     joined = join_customer_attributes(orders, customers, attrs)
-    return joined.select(
-        *[c for c in FACT_COLUMNS if c != "ingestion_date"], clock.run_ts_col().alias("ingestion_date")
-    )
+    return add_audit_columns(joined, clock).select(*FACT_COLUMNS)
 
 
 def profiles_from_totals(
@@ -72,7 +71,7 @@ def profiles_from_totals(
     as_of = clock.as_of_col()
     groups = group_by_profile(customers)
     sum_type = totals.schema["spend"].dataType.simpleString()
-    joined = groups.join(totals, "customer_id", "left")
+    joined = join_customer_orders(groups, totals)
     m = F.col("profile_rows")
     return joined.select(
         "customer_id",

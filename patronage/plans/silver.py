@@ -23,7 +23,9 @@ from patronage.functions import (
     surrogate_key,
     trim_text,
 )
+from patronage.operators.aggregates import distinct_rows
 from patronage.operators.filters import (
+    add_audit_columns,
     filter_not_future,
     filter_positive,
     filter_valid_email,
@@ -76,14 +78,11 @@ def clean_customers(raw: DataFrame, clock: RunClock, rules: CleaningRules | None
     cleaned value all survive, so one id may keep several rows.
     """
     rules = rules or CleaningRules()
-    distinct = cleaned_customer_values(raw, rules).distinct()
-    return distinct.select(
-        *[F.col(c) for c in CUSTOMER_COLUMNS[:10]],
-        surrogate_key("customer_id").alias("customer_sk"),
-        clock.run_ts_col().alias("ingestion_date"),
-        F.lit(rules.source_system).alias("source_system"),
-        record_hash("customer_id", "first_name", "last_name", "email").alias("record_hash"),
-    )
+    distinct = distinct_rows(cleaned_customer_values(raw, rules))
+    keyed = distinct.withColumn("customer_sk", surrogate_key("customer_id"))
+    audited = add_audit_columns(keyed, clock, rules.source_system)
+    hashed = audited.withColumn("record_hash", record_hash("customer_id", "first_name", "last_name", "email"))
+    return hashed.select(*CUSTOMER_COLUMNS)
 
 
 def clean_orders(raw: DataFrame) -> DataFrame:
