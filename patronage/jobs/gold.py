@@ -20,7 +20,7 @@ def silver_inputs(spark: SparkSession, source_dir: str, clock: RunClock) -> tupl
 def order_fact(spark: SparkSession, source_dir: str, clock: RunClock = DUMP_CLOCK) -> DataFrame:
     """Every valid order paired with every clean customer row of its id."""
     customers, clean = silver_inputs(spark, source_dir, clock)
-    return gold.order_fact(silver.valid_orders(clean, customers, clock), customers, clock)
+    return gold.order_fact_from_clean(clean, customers, clock)
 
 
 def customer_profile(spark: SparkSession, source_dir: str, clock: RunClock = DUMP_CLOCK) -> DataFrame:

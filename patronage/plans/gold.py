@@ -18,7 +18,13 @@ from patronage.config import CleaningRules, RunClock
 from patronage.functions import days_since, full_name, recency_segment, zero_if_null
 from patronage.operators.aggregates import group_by_profile, order_totals, scale_totals
 from patronage.operators.filters import add_audit_columns
-from patronage.operators.joins import customer_row_counts, join_customer_attributes, join_customer_orders
+from patronage.operators.joins import (
+    COPIES,
+    customer_row_counts,
+    join_customer_attributes,
+    join_customer_orders,
+    replicate,
+)
 from patronage.plans.silver import qualifying_orders
 
 FACT_COLUMNS = [
@@ -67,9 +73,15 @@ def profiles_from_totals(
     customers: DataFrame, totals: DataFrame, clock: RunClock, rules: CleaningRules | None = None
 ) -> DataFrame:
     """Profiles from customer rows and per-customer totals of their silver orders."""
+    return profiles_from_groups(group_by_profile(customers), totals, clock, rules)
+
+
+def profiles_from_groups(
+    groups: DataFrame, totals: DataFrame, clock: RunClock, rules: CleaningRules | None = None
+) -> DataFrame:
+    """Profiles from profile groups (with their row counts) and per-customer totals."""
     rules = rules or CleaningRules()
     as_of = clock.as_of_col()
-    groups = group_by_profile(customers)
     sum_type = totals.schema["spend"].dataType.simpleString()
     joined = join_customer_orders(groups, totals)
     m = F.col("profile_rows")
@@ -108,6 +120,22 @@ def customer_profile(
     return profiles_from_totals(customers, order_totals(orders), clock, rules)
 
 
+def order_fact_from_clean(orders: DataFrame, customers: DataFrame, clock: RunClock) -> DataFrame:
+    """The order fact table computed from clean orders in a single join.
+
+    Silver orders hold each qualifying order once per customer row of its id
+    (n copies) and the fact table pairs each copy with each of those n rows.
+    Joining qualifying orders once to the customer rows, each carrying n, and
+    repeating every joined row n times gives the same n*n rows, with only one
+    join touching the (large, possibly skewed) orders: adaptive execution can
+    then split a hot customer's partition without forcing another shuffle.
+    """
+    attrs = ["customer_sk", "first_name", "last_name", "email", "country"]
+    with_copies = customers.select("customer_id", *attrs).join(customer_row_counts(customers), "customer_id")
+    joined = qualifying_orders(orders, clock).join(with_copies, "customer_id", "inner")
+    return add_audit_columns(replicate(joined), clock).select(*FACT_COLUMNS)
+
+
 def customer_profile_from_clean(
     customers: DataFrame, clean: DataFrame, clock: RunClock, rules: CleaningRules | None = None
 ) -> DataFrame:
@@ -117,5 +145,7 @@ def customer_profile_from_clean(
     so their per-customer totals are the qualifying orders' totals scaled by
     that row count.
     """
-    totals = scale_totals(order_totals(qualifying_orders(clean, clock)), customer_row_counts(customers))
-    return profiles_from_totals(customers, totals, clock, rules)
+    groups = group_by_profile(customers)
+    copies = groups.groupBy("customer_id").agg(F.sum("profile_rows").alias(COPIES))
+    totals = scale_totals(order_totals(qualifying_orders(clean, clock)), copies)
+    return profiles_from_groups(groups, totals, clock, rules)
