@@ -13,10 +13,10 @@ import argparse
 import inspect
 
 from patronage.config import DUMP_CLOCK, RunClock
-from patronage.jobs import gold, ingest, quality, reports, silver, streams, zones
+from patronage.jobs import enrichment, gold, ingest, quality, reports, silver, streams, zones
 from patronage.session import build_session
 
-MODULES = [silver, gold, reports, quality, ingest, zones, streams]
+MODULES = [silver, gold, reports, quality, enrichment, ingest, zones, streams]
 
 
 def find_job(name: str):
