@@ -9,6 +9,7 @@ from patronage.config import DUMP_CLOCK, RunClock
 from patronage.jobs import raw
 from patronage.jobs import silver as silver_sql
 from patronage.plans import quality, silver
+from patronage.sources import current
 from patronage.sources.catalog import publish_table, read_table
 from patronage.sources.files import new_work_dir
 
@@ -88,12 +89,10 @@ def preview_table(spark: SparkSession, source_dir: str, table: str = raw.CUSTOME
 
 
 def _merged(spark: SparkSession, changes: DataFrame, key: str, table: str, root: str | None) -> DataFrame:
-    """Upsert changes into an empty current-state table, publish it and read it back."""
-    current = spark.createDataFrame([], changes.schema)
-    merged = quality.upsert_latest(current, changes, key)
-    root = root or new_work_dir(spark, "current")
-    published = publish_table(merged, root, "current_state", table)
-    return read_table(spark, published.database, published.table)
+    """Upsert the change rows into a current-state table and read its current version."""
+    path = f"{root or new_work_dir(spark, 'current')}/{table}"
+    current.merge_changes(spark, path, changes, key)
+    return current.read_current(spark, path)
 
 
 def merge_order_changes(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:

@@ -176,3 +176,47 @@ def test_partitioned_dataset_takes_new_partitions(spark, scratch):
     counts = {r.order_year: r["count"] for r in spark.table(f"{db}.orders").groupBy("order_year").count().collect()}
     assert counts == {2025: 1, 2026: 1, None: 1, 2027: 1}
     assert dict(spark.table(f"{db}.orders").dtypes)["order_year"] == "int"
+
+
+def test_current_state_merges_are_idempotent(spark, scratch):
+    from patronage.sources import current
+
+    rows = [
+        (1, "a", dt.datetime(2026, 1, 1)),
+        (1, "b", dt.datetime(2026, 2, 1)),
+        (2, "c", None),
+        (2, "c", None),
+        (None, "x", dt.datetime(2026, 3, 1)),
+    ]
+    changes = spark.createDataFrame(rows, "id bigint, v string, updated_at timestamp_ntz")
+    path = f"{scratch}/current"
+    assert current.read_current(spark, path) is None
+    first, second = changes.where("v != 'b'"), changes.where("v = 'b'")
+    assert current.merge_changes(spark, path, first, "id") == 0
+    assert current.merge_changes(spark, path, second, "id") == 1
+    state = spark_rows(current.read_current(spark, path))
+    assert state == spark_rows(spark.createDataFrame([(1, "b", dt.datetime(2026, 2, 1)), (2, "c", None)], changes.schema))
+    current.merge_changes(spark, path, changes, "id")
+    assert spark_rows(current.read_current(spark, path)) == state
+    # A version that was never committed is ignored.
+    os.makedirs(f"{path}/version=9")
+    assert current.versions(spark, path) == [0, 1, 2]
+
+
+def test_rerun_repairs_a_write_stopped_part_way(spark, scratch):
+    listing = spark.createDataFrame([("A", "one"), ("A", "two")], "table_schema string, table_name string")
+    good = spark.range(0, 1000, numPartitions=4).withColumn("v", F.col("id") % 7)
+
+    def failing(db, table):
+        if table == "two":
+            # Tasks of later partitions fail, after earlier ones may have written.
+            return good.withColumn("id", F.when(F.spark_partition_id() >= 2, F.raise_error(F.lit("stop"))).otherwise(F.col("id")))
+        return good
+
+    with pytest.raises(relational.IngestError):
+        relational.ingest_databases(listing, ["A"], failing, scratch)
+    done = relational.ingest_databases(listing, ["A"], lambda db, t: good, scratch)
+    assert [s.row_count for s in done] == [1000, 1000]
+    for s in done:
+        back = spark.read.parquet(s.path)
+        assert back.exceptAll(good).count() == 0 and good.exceptAll(back).count() == 0
