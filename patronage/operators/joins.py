@@ -37,9 +37,13 @@ def join_known_customers(orders: DataFrame, customers: DataFrame, key: str = KEY
     An order appears once per matching customer row, and orders of unknown
     customers vanish, exactly as an inner join (not a semi join) behaves.
     """
+    return join_row_counts(orders, customer_row_counts(customers, key), key)
+
+
+def join_row_counts(orders: DataFrame, counts: DataFrame, key: str = KEY) -> DataFrame:
+    """Orders repeated once per customer row, given per-id row counts (``customer_row_counts``)."""
     cols = orders.columns
-    joined = orders.join(customer_row_counts(customers, key), key, "inner")
-    return replicate(joined).select(*cols)
+    return replicate(orders.join(counts, key, "inner")).select(*cols)
 
 
 def join_customer_attributes(orders: DataFrame, customers: DataFrame, attrs: list[str], key: str = KEY) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from patronage.config import RunClock
 from patronage.operators.aggregates import order_totals
+from patronage.operators.joins import customer_row_counts, join_row_counts
 from patronage.plans import gold, silver
 from patronage.plans.quality import latest_rows
 from patronage.streaming.runner import append_to_files, for_each_batch, run_until_done
@@ -19,9 +20,28 @@ def clean_order_stream(raw_orders: DataFrame) -> DataFrame:
     return silver.clean_orders(raw_orders)
 
 
-def valid_order_stream(raw_orders: DataFrame, customers: DataFrame, clock: RunClock) -> DataFrame:
-    """Validate arriving orders against a fixed silver customer table (stream-static join)."""
-    return silver.valid_orders(silver.clean_orders(raw_orders), customers, clock)
+def fixed_customers(customers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Materialize the fixed customer side of the stream-static joins once.
+
+    The static side of a stream-static join is evaluated again for every
+    micro-batch; checkpointing the customers and their per-id row counts into
+    the shared checkpoint folder makes each batch read the stored rows instead
+    of repeating the cleaning and deduplication.
+    """
+    stored = customers.checkpoint(eager=True)
+    return stored, customer_row_counts(stored).checkpoint(eager=True)
+
+
+def valid_order_stream(
+    raw_orders: DataFrame, customers: DataFrame, clock: RunClock, counts: DataFrame | None = None
+) -> DataFrame:
+    """Validate arriving orders against a fixed silver customer table (stream-static join).
+
+    ``counts`` are the customers' per-id row counts, if already materialized.
+    """
+    counts = counts if counts is not None else customer_row_counts(customers)
+    qualifying = silver.qualifying_orders(silver.clean_orders(raw_orders), clock)
+    return join_row_counts(qualifying, counts).select(*silver.ORDER_COLUMNS)
 
 
 def order_fact_stream(silver_orders: DataFrame, customers: DataFrame, clock: RunClock) -> DataFrame:
