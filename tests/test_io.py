@@ -220,3 +220,22 @@ def test_rerun_repairs_a_write_stopped_part_way(spark, scratch):
     for s in done:
         back = spark.read.parquet(s.path)
         assert back.exceptAll(good).count() == 0 and good.exceptAll(back).count() == 0
+
+
+def test_sql_over_views_and_preview(spark):
+    from patronage.sources.catalog import preview, sql_over_views
+
+    a = spark.range(5)
+    b = spark.range(3).withColumnRenamed("id", "k")
+    out = sql_over_views(spark, "SELECT count(*) AS n FROM a JOIN b ON a.id = b.k", a=a, b=b)
+    assert out.first().n == 3
+    assert preview(a, 2).count() == 2 and preview(a, 20).count() == 5
+
+
+def test_command_line_finds_jobs():
+    from patronage.__main__ import find_job
+    from patronage.jobs import gold
+
+    assert find_job("customer_profile") is gold.customer_profile
+    with pytest.raises(SystemExit):
+        find_job("silver_inputs_missing")
