@@ -17,7 +17,7 @@ from patronage.plans import silver
 from patronage.sources import incremental, items, relational
 from patronage.sources.catalog import publish_table as publish
 from patronage.sources.catalog import read_table
-from patronage.sources.files import new_work_dir
+from patronage.sources.files import new_work_dir, source_table
 
 DATABASES = ["UserService", "OrderService", "ProductService"]
 COLLECTIONS = {"CustomerSupport": raw.SUPPORT_ITEMS, "EnterpriseCampaigns": raw.CAMPAIGN_ITEMS}
@@ -39,8 +39,6 @@ STAND_INS = {
 
 def dump_reader(spark: SparkSession, source_dir: str) -> relational.TableReader:
     """A table reader that serves source tables from their raw dumps."""
-    from patronage.sources.files import source_table
-
     def read(database: str, table: str) -> DataFrame:
         name = STAND_INS.get((database, table))
         if name is None:
@@ -76,8 +74,6 @@ def ingest_relational_sources(spark: SparkSession, source_dir: str, root: str |
 
 
 def item_collections(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    from patronage.sources.files import source_table
-
     return {name: source_table(spark, source_dir, table) for name, table in COLLECTIONS.items()}
 
 

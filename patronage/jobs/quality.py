@@ -10,8 +10,8 @@ from patronage.jobs import raw
 from patronage.jobs import silver as silver_sql
 from patronage.plans import quality, silver
 from patronage.sources import current
-from patronage.sources.catalog import publish_table, read_table
-from patronage.sources.files import new_work_dir
+from patronage.sources.catalog import preview, publish_table, read_table
+from patronage.sources.files import new_work_dir, source_table
 
 QUARANTINE_DB = "quarantine"
 
@@ -82,9 +82,6 @@ def source_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def preview_table(spark: SparkSession, source_dir: str, table: str = raw.CUSTOMERS, n: int = 5) -> DataFrame:
     """A few rows of a raw table for a person to check."""
-    from patronage.sources.catalog import preview
-    from patronage.sources.files import source_table
-
     return preview(source_table(spark, source_dir, table), n)
 
 

@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir, spark_rows
+from patronage.__main__ import find_job
+from patronage.jobs import gold
 from patronage.plans import pipeline
-from patronage.sources import crawler, fs, incremental, items, relational
-from patronage.sources.catalog import publish_table, read_table, write_snapshot
+from patronage.sources import crawler, current, fs, incremental, items, relational
+from patronage.sources.catalog import preview, publish_table, read_table, sql_over_views, write_snapshot
 
 
 def test_publish_overwrite_and_append(spark, scratch):
@@ -179,8 +181,6 @@ def test_partitioned_dataset_takes_new_partitions(spark, scratch):
 
 
 def test_current_state_merges_are_idempotent(spark, scratch):
-    from patronage.sources import current
-
     rows = [
         (1, "a", dt.datetime(2026, 1, 1)),
         (1, "b", dt.datetime(2026, 2, 1)),
@@ -223,8 +223,6 @@ def test_rerun_repairs_a_write_stopped_part_way(spark, scratch):
 
 
 def test_sql_over_views_and_preview(spark):
-    from patronage.sources.catalog import preview, sql_over_views
-
     a = spark.range(5)
     b = spark.range(3).withColumnRenamed("id", "k")
     out = sql_over_views(spark, "SELECT count(*) AS n FROM a JOIN b ON a.id = b.k", a=a, b=b)
@@ -233,9 +231,6 @@ def test_sql_over_views_and_preview(spark):
 
 
 def test_command_line_finds_jobs():
-    from patronage.__main__ import find_job
-    from patronage.jobs import gold
-
     assert find_job("customer_profile") is gold.customer_profile
     with pytest.raises(SystemExit):
         find_job("silver_inputs_missing")

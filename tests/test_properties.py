@@ -9,8 +9,9 @@ from compare import data_dir, spark_rows
 from patronage.config import RunClock
 from patronage.jobs import gold as gold_jobs
 from patronage.jobs import quality as quality_jobs
-from patronage.jobs import raw
-from patronage.operators.aggregates import order_totals
+from patronage.jobs import raw, reports
+from patronage.operators.aggregates import order_totals, scale_totals
+from patronage.operators.joins import customer_row_counts
 from patronage.plans import gold, quality, silver
 
 CLOCK = RunClock(dt.date(2026, 6, 30), dt.datetime(2026, 6, 30, 12))
@@ -59,8 +60,6 @@ def test_unique_profiles_count_each_order_once(spark, folder):
 
 
 def test_spend_multiplies_with_silver_rows(spark, folder):
-    from patronage.jobs import reports
-
     rec = reports.spend_reconciliation(spark, folder)
     bad = rec.where(
         (F.col("silver_spend") != F.col("base_spend") * F.col("silver_rows"))
@@ -109,9 +108,6 @@ def test_totals_scaled_match_row_level_join(spark, folder):
     customers = silver.clean_customers(raw.customers(spark, folder), CLOCK)
     clean = silver.clean_orders(raw.orders(spark, folder))
     row_level = order_totals(silver.valid_orders(clean, customers, CLOCK))
-    from patronage.operators.aggregates import scale_totals
-    from patronage.operators.joins import customer_row_counts
-
     scaled = scale_totals(order_totals(silver.qualifying_orders(clean, CLOCK)), customer_row_counts(customers))
     assert spark_rows(row_level) == spark_rows(scaled.select(*row_level.columns))
 
