@@ -10,6 +10,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from patronage.config import LENIENT_EMAIL_PATTERN, RunClock
 
@@ -31,18 +32,29 @@ def filter_valid_email(df: DataFrame, column: str = "email", pattern: str = LENI
     return df.where(F.col(column).rlike(pattern))
 
 
+def _is_string(df: DataFrame, column: str) -> bool:
+    return isinstance(df.schema[column].dataType, StringType)
+
+
 def filter_positive(df: DataFrame, column: str = "total_amount") -> DataFrame:
-    """Keep rows with a value above zero; zero, negative and NULL are dropped."""
-    return df.where(F.col(column) > 0)
+    """Keep rows with a value above zero; zero, negative and NULL are dropped.
+
+    Text amounts are read as numbers; text that is not a number is dropped
+    rather than failing the query.
+    """
+    value = F.col(column).try_cast("double") if _is_string(df, column) else F.col(column)
+    return df.where(value > 0)
 
 
 def filter_not_future(df: DataFrame, column: str, as_of: Column) -> DataFrame:
     """Keep rows dated on or before as_of; NULL is dropped.
 
     A timestamp column is compared with midnight of as_of, so a row stamped
-    later on that same day counts as future.
+    later on that same day counts as future. Text dates are read as dates;
+    text that is not a date is dropped rather than failing the query.
     """
-    return df.where(F.col(column) <= as_of)
+    value = F.col(column).try_cast("date") if _is_string(df, column) else F.col(column)
+    return df.where(value <= as_of)
 
 
 def filter_equals(df: DataFrame, column: str, value) -> DataFrame:

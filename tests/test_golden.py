@@ -7,6 +7,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from patronage.config import RunClock
 from patronage.plans import gold, silver
@@ -104,3 +105,37 @@ def test_cleaned_values(tables):
     assert by_id[2].phone == "" and by_id[2].zip_code == "501" and by_id[2].country == "UK"
     assert by_id[1].source_system == "bronze"
     assert by_id[1].ingestion_date == dt.datetime(2024, 6, 30, 12)
+
+
+@pytest.mark.parametrize(
+    "date_type,amount_type,id_type",
+    [("timestamp", "double", "bigint"), ("string", "string", "string"), ("date", "decimal(10,2)", "string")],
+)
+def test_other_input_types(spark, date_type, amount_type, id_type):
+    """Orders typed differently give the same silver orders and profile counts."""
+    orders = spark.createDataFrame(ORDERS, ORDER_SCHEMA).selectExpr(
+        f"CAST(order_id AS {id_type}) AS order_id",
+        f"CAST(customer_id AS {id_type}) AS customer_id",
+        f"CAST(order_date AS {date_type}) AS order_date",
+        "status",
+        f"CAST(total_amount AS {amount_type}) AS total_amount",
+    )
+    raw = spark.createDataFrame(CUSTOMERS, CUSTOMER_SCHEMA).selectExpr(
+        f"CAST(customer_id AS {id_type}) AS customer_id", "first_name", "last_name", "email", "phone",
+        "address", "city", "state", "zip_code", "country",
+    )
+    customers = silver.clean_customers(raw, CLOCK)
+    valid = silver.valid_orders(silver.clean_orders(orders), customers, CLOCK)
+    assert valid.count() == 9
+    assert sorted(r[0] for r in valid.select(F.col("order_id").cast("bigint")).collect()) == [
+        101, 102, 104, 104, 105, 105, 106, 106, 107,
+    ]
+
+
+def test_timestamp_today_counts_as_future(spark):
+    orders = spark.createDataFrame(
+        [(1, 1, dt.datetime(2024, 6, 30, 0, 0), Decimal("1.00")), (2, 1, dt.datetime(2024, 6, 30, 10, 0), Decimal("1.00"))],
+        "order_id bigint, customer_id bigint, order_date timestamp_ntz, total_amount decimal(12,2)",
+    )
+    kept = silver.qualifying_orders(orders, CLOCK)
+    assert [r.order_id for r in kept.collect()] == [1]
