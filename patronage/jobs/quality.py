@@ -58,7 +58,7 @@ def bronze_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def bronze_column_profile_approx(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The same profile with distinct values estimated by HyperLogLog++ (about 1% error)."""
+    """The same profile with distinct values estimated by HyperLogLog++ (about 1.2% standard error)."""
     tables = {raw.CUSTOMERS: raw.customers(spark, source_dir), raw.ORDERS: raw.orders(spark, source_dir)}
     return quality.column_profile(tables, approximate=True)
 

@@ -71,7 +71,13 @@ def rejected_orders(raw: DataFrame, customers: DataFrame, clock: RunClock) -> Da
     )
 
 
-def column_profile(tables: dict[str, DataFrame], approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+# Relative standard deviation of the HyperLogLog++ estimates: 2^13 registers,
+# about 1.15%, which keeps a 5% error bound beyond four standard deviations.
+# Finer sketches (2^14 registers) run several times slower in Spark.
+APPROX_RSD = 0.0141
+
+
+def column_profile(tables: dict[str, DataFrame], approximate: bool = False, rsd: float = APPROX_RSD) -> DataFrame:
     """One row per (table, column): rows, nulls, distinct non-null values, empty strings.
 
     Each table is scanned once with all its column statistics in one
