@@ -119,3 +119,32 @@ def publish_table(
     root = root or new_work_dir(spark, "published")
     done = publish(silver.clean_orders(raw.orders(spark, source_dir)), root, database, table, fmt, mode)
     return read_table(spark, done.database, done.table)
+
+
+# DuckDB statements stating what the flattening jobs return: each well-formed
+# object line read with the collection's attribute types.
+
+_OBJECT_LINES = "trim(item) <> '' AND ltrim(item) LIKE '{%' AND json_valid(item)"
+
+FLATTEN_SUPPORT_ITEMS_SQL = f"""
+SELECT t.channel, t.closed_at, t.csat, t.customer_id, t.escalation, t.messages, t.opened_at,
+       t.priority, t.status, t.subject, t.tags, t.ticket_id
+FROM (
+    SELECT json_transform(item, '{{"channel": "VARCHAR", "closed_at": "VARCHAR", "csat": "DOUBLE",
+        "customer_id": "VARCHAR", "escalation": {{"level": "BIGINT", "reason": "VARCHAR", "team": "VARCHAR"}},
+        "messages": [{{"at": "VARCHAR", "from": "VARCHAR", "text": "VARCHAR"}}], "opened_at": "VARCHAR",
+        "priority": "VARCHAR", "status": "VARCHAR", "subject": "VARCHAR", "tags": ["VARCHAR"],
+        "ticket_id": "VARCHAR"}}') AS t
+    FROM support_items WHERE {_OBJECT_LINES}
+) x
+"""
+
+FLATTEN_CAMPAIGN_ITEMS_SQL = f"""
+SELECT t.account, t.budget, t.campaign_id, t.channels, t.currency, t.ends, t.starts, t.status, t.target
+FROM (
+    SELECT json_transform(item, '{{"account": "VARCHAR", "budget": "VARCHAR", "campaign_id": "VARCHAR",
+        "channels": ["VARCHAR"], "currency": "VARCHAR", "ends": "VARCHAR", "starts": "VARCHAR",
+        "status": "VARCHAR", "target": {{"countries": ["VARCHAR"], "segment": "VARCHAR"}}}}') AS t
+    FROM campaign_items WHERE {_OBJECT_LINES}
+) x
+"""

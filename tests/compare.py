@@ -9,6 +9,7 @@ import os
 from collections import Counter
 
 import duckdb
+from pyspark.sql import Row
 
 
 def data_dir(scale: str) -> str:
@@ -28,6 +29,8 @@ def normalize(value):
         return value.replace(tzinfo=None).isoformat(sep=" ")
     if isinstance(value, dt.date):
         return value.isoformat()
+    if isinstance(value, Row):
+        return normalize(value.asDict())
     if isinstance(value, (list, tuple)):
         return tuple(normalize(v) for v in value)
     if isinstance(value, dict):
