@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.jobs import raw
+from patronage.jobs import silver as silver_sql
 from patronage.plans import silver
 from patronage.sources import incremental, items, relational
 from patronage.sources.catalog import publish_table as publish
@@ -148,3 +149,21 @@ FROM (
     FROM campaign_items WHERE {_OBJECT_LINES}
 ) x
 """
+
+LIST_SOURCE_TABLES_SQL = "SELECT table_name FROM source_tables WHERE table_schema = 'UserService'"
+
+SNAPSHOT_SOURCE_TABLE_SQL = "SELECT * FROM crm_orders"
+
+INCREMENTAL_ORDER_INGEST_SQL = "SELECT * FROM crm_orders"
+
+PUBLISH_TABLE_SQL = silver_sql.CLEAN_ORDERS_SQL
+
+INGEST_ITEM_COLLECTIONS_COUNTS_SQL = f"""
+SELECT collection, count(*) FILTER (WHERE good) AS row_count,
+       count(*) FILTER (WHERE NOT good AND trim(item) <> '') AS bad_lines
+FROM (
+    SELECT 'CustomerSupport' AS collection, item, {_OBJECT_LINES} AS good FROM support_items
+    UNION ALL
+    SELECT 'EnterpriseCampaigns', item, {_OBJECT_LINES} FROM campaign_items
+) x GROUP BY collection
+"""

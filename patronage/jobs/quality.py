@@ -176,3 +176,28 @@ _ORDER_COLUMNS = [
 BRONZE_COLUMN_PROFILE_SQL = (
     _column_profile_sql(raw.CUSTOMERS, _CUSTOMER_COLUMNS) + " UNION ALL " + _column_profile_sql(raw.ORDERS, _ORDER_COLUMNS)
 )
+
+
+# The kept row per key is the greatest by change time, then by the other
+# columns in table order, NULL lowest, as Spark orders structs.
+MERGE_ORDER_CHANGES_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY order_id
+        ORDER BY updated_at DESC NULLS LAST, customer_id DESC NULLS LAST, order_date DESC NULLS LAST,
+                 status DESC NULLS LAST, total_amount DESC NULLS LAST) AS rn
+    FROM crm_orders WHERE order_id IS NOT NULL
+) WHERE rn = 1
+"""
+
+MERGE_CUSTOMER_CHANGES_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY customer_id
+        ORDER BY updated_at DESC NULLS LAST, first_name DESC NULLS LAST, last_name DESC NULLS LAST,
+                 email DESC NULLS LAST, phone DESC NULLS LAST, address DESC NULLS LAST, city DESC NULLS LAST,
+                 state DESC NULLS LAST, zip_code DESC NULLS LAST, country DESC NULLS LAST,
+                 created_at DESC NULLS LAST) AS rn
+    FROM crm_customers WHERE customer_id IS NOT NULL
+) WHERE rn = 1
+"""

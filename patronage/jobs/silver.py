@@ -90,3 +90,17 @@ SELECT o.order_id, o.customer_id, o.order_date, o.status, o.total_amount
 FROM o JOIN c ON o.customer_id = c.customer_id
 WHERE o.total_amount > 0 AND o.order_date <= DATE '2026-06-30'
 """
+
+# The row kept per id is the smallest by its values compared column by column
+# in table order, NULL lowest, as Spark orders structs.
+UNIQUE_CLEAN_CUSTOMERS_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY customer_id
+        ORDER BY first_name NULLS FIRST, last_name NULLS FIRST, email NULLS FIRST, phone NULLS FIRST,
+                 address NULLS FIRST, city NULLS FIRST, state NULLS FIRST, zip_code NULLS FIRST,
+                 country NULLS FIRST, customer_sk NULLS FIRST, ingestion_date NULLS FIRST,
+                 source_system NULLS FIRST, record_hash NULLS FIRST) AS rn
+    FROM ({CLEAN_CUSTOMERS_SQL}) c
+) WHERE rn = 1
+"""
