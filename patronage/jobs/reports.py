@@ -49,8 +49,8 @@ def spend_reconciliation(spark: SparkSession, source_dir: str, clock: RunClock =
     """Each customer's spend across base orders, silver orders, order fact and profiles."""
     customers, clean = gold_jobs.silver_inputs(spark, source_dir, clock)
     silver_orders = silver.valid_orders(clean, customers, clock)
-    fact = gold.order_fact(silver_orders, customers, clock)
-    profiles = gold.customer_profile(customers, silver_orders, clock)
+    fact = gold.order_fact_from_clean(clean, customers, clock)
+    profiles = gold.customer_profile_from_clean(customers, clean, clock)
     return reports.spend_reconciliation(customers, clean, silver_orders, fact, profiles, clock)
 
 
