@@ -7,9 +7,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from compare import data_dir, spark_rows
+from compare import data_dir, duckdb_rows, spark_rows
 from patronage.__main__ import find_job
-from patronage.jobs import gold
+from patronage.jobs import gold, ingest, zones
 from patronage.plans import pipeline
 from patronage.sources import crawler, current, fs, incremental, items, relational
 from patronage.sources.catalog import preview, publish_table, read_table, sql_over_views, write_snapshot
@@ -234,3 +234,37 @@ def test_command_line_finds_jobs():
     assert find_job("customer_profile") is gold.customer_profile
     with pytest.raises(SystemExit):
         find_job("silver_inputs_missing")
+
+
+def test_bronze_zone_listing_equals_file_schemas(spark, scratch):
+    db = "zone_" + os.path.basename(scratch).replace("-", "_")
+    listing = zones.crawl_bronze_zone(spark, data_dir("sf0.01"), scratch, db).collect()
+    folders = {
+        "customers": "UserService/customers",
+        "orders": "OrderService/orders",
+        "products": "ProductService/products",
+        "customersupport": "CustomerSupport",
+        "enterprisecampaigns": "EnterpriseCampaigns",
+    }
+    assert {r.table_name for r in listing} == set(folders)
+    for table, folder in folders.items():
+        files = spark.read.parquet(f"{scratch}/{folder}")
+        got = [(r.position, r.column_name, r.data_type) for r in sorted(listing, key=lambda r: r.position) if r.table_name == table]
+        want = [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(files.schema.fields, start=1)]
+        assert got == want
+        assert spark.table(f"{db}.{table}").count() == files.count()
+    types = {(r.table_name, r.column_name): r.data_type for r in listing}
+    assert types[("orders", "total_amount")] == "decimal(12,2)" and types[("orders", "updated_at")] == "timestamp_ntz"
+    assert types[("products", "tags")] == "array<string>"
+
+
+def test_item_collection_snapshots(spark, scratch):
+    folder = data_dir("odd")
+    summary = ingest.ingest_item_collections(spark, folder, scratch).collect()
+    got = {(r.collection, r.row_count, r.bad_lines) for r in summary}
+    want = set(duckdb_rows(ingest.INGEST_ITEM_COLLECTIONS_COUNTS_SQL, folder, ["support_items", "campaign_items"]))
+    assert got == want
+    flat = {"CustomerSupport": ingest.flatten_support_items, "EnterpriseCampaigns": ingest.flatten_campaign_items}
+    for r in summary:
+        assert r.path == f"{scratch}/{r.collection}"
+        assert spark_rows(spark.read.parquet(r.path)) == spark_rows(flat[r.collection](spark, folder))
