@@ -3,10 +3,15 @@
 Customers are not unique by id: one id may keep several cleaned rows. Orders
 are therefore joined to a one-row-per-id count of those rows and replicated
 locally, which gives exactly the inner join's multiplicity while keeping the
-join's build side unique per key. Spark's adaptive execution then picks a
-broadcast only when that side's measured size is under the broadcast threshold,
-and otherwise splits skewed order partitions (one customer may hold a large
-share of all orders) in the sort-merge join.
+join's build side unique per key. Spark's adaptive execution picks a
+broadcast only when that side's measured size is under the broadcast
+threshold.
+
+One customer may hold a large share of all orders. Adaptive skew splitting
+only applies when both join inputs are fresh shuffles, which a pre-aggregated
+customer side is not, so order joins spread hot keys themselves
+(``skew_join``): keys with more rows than one task should take are salted on
+the order side and their few customer rows repeated per salt.
 """
 
 from __future__ import annotations
@@ -43,14 +48,63 @@ def join_known_customers(orders: DataFrame, customers: DataFrame, key: str = KEY
 def join_row_counts(orders: DataFrame, counts: DataFrame, key: str = KEY) -> DataFrame:
     """Orders repeated once per customer row, given per-id row counts (``customer_row_counts``)."""
     cols = orders.columns
-    return replicate(orders.join(counts, key, "inner")).select(*cols)
+    return replicate(skew_join(orders, counts, key, "inner")).select(*cols)
 
 
 def join_customer_attributes(orders: DataFrame, customers: DataFrame, attrs: list[str], key: str = KEY) -> DataFrame:
     """Attach customer attributes to each order: one row per (order, customer row) pair."""
-    return orders.join(customers.select(key, *attrs), key, "inner")
+    return skew_join(orders, customers.select(key, *attrs), key, "inner")
 
 
 def join_customer_orders(customers: DataFrame, order_totals: DataFrame, key: str = KEY) -> DataFrame:
     """Left join customers to per-customer order totals, keeping customers with none."""
     return customers.join(order_totals, key, "left")
+
+
+# Rows of one key that a single join task should handle; keys with more rows
+# are spread over several tasks. Override per session with the setting below.
+ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK_SETTING = "patronage.skew.rowsPerTask"
+SALT = "_salt"
+
+
+def rows_per_task(spark) -> int:
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK)))
+
+
+def hot_keys(big: DataFrame, key: str, per_task: int) -> DataFrame:
+    """Keys holding more than per_task rows, with the number of tasks to spread each over.
+
+    Counting is a partial aggregation over the key column alone. The result has
+    at most (rows of big) / per_task rows, which bounds what is broadcast.
+    """
+    counts = big.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    return counts.where(F.col("_rows") > per_task).select(
+        key, F.ceil(F.col("_rows") / F.lit(per_task)).cast("int").alias("_salts")
+    )
+
+
+def skew_join(big: DataFrame, small: DataFrame, key: str = KEY, how: str = "inner", per_task: int | None = None) -> DataFrame:
+    """Join big to small on key, spreading each hot key of big over several tasks.
+
+    A row of big with a hot key gets a salt from a hash of its own values
+    (deterministic, so a retried task makes the same choice); the rows of small
+    with that key are repeated once per salt. Every big row still meets every
+    small row of its key exactly once, so inner and left joins keep their
+    results. Other keys take salt 0 and join as usual.
+
+    A streaming big side joins plainly: each micro-batch is bounded by the
+    trigger size, and a running key count would need streaming state.
+    """
+    if big.isStreaming:
+        return big.join(small, key, how)
+    per_task = per_task or rows_per_task(big.sparkSession)
+    hot = F.broadcast(hot_keys(big, key, per_task))
+    salts = F.coalesce(F.col("_salts"), F.lit(1))
+    big_salted = big.join(hot, key, "left").withColumn(
+        SALT, F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), salts.cast("bigint")).cast("int")
+    ).drop("_salts")
+    small_salted = small.join(hot, key, "left").withColumn(
+        SALT, F.explode(F.sequence(F.lit(0), salts - 1))
+    ).drop("_salts")
+    return big_salted.join(small_salted, [key, SALT], how).drop(SALT)

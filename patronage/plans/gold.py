@@ -24,6 +24,7 @@ from patronage.operators.joins import (
     join_customer_attributes,
     join_customer_orders,
     replicate,
+    skew_join,
 )
 from patronage.plans.silver import qualifying_orders
 
@@ -132,7 +133,7 @@ def order_fact_from_clean(orders: DataFrame, customers: DataFrame, clock: RunClo
     """
     attrs = ["customer_sk", "first_name", "last_name", "email", "country"]
     with_copies = customers.select("customer_id", *attrs).join(customer_row_counts(customers), "customer_id")
-    joined = qualifying_orders(orders, clock).join(with_copies, "customer_id", "inner")
+    joined = skew_join(qualifying_orders(orders, clock), with_copies, "customer_id", "inner")
     return add_audit_columns(replicate(joined), clock).select(*FACT_COLUMNS)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType
 
 from patronage.config import CleaningRules, RunClock
 from patronage.functions import digits_only, matches_email, normalize_email, standardize_country
-from patronage.operators.joins import customer_row_counts
+from patronage.operators.joins import customer_row_counts, skew_join
 
 
 def email_validity(raw: DataFrame, rules: CleaningRules | None = None) -> DataFrame:
@@ -49,7 +49,8 @@ def rejected_orders(raw: DataFrame, customers: DataFrame, clock: RunClock) -> Da
     """Raw order rows that yield no silver order, each with the first rule it fails.
 
     Known ids come from a one-row-per-id table; the left join keeps the raw
-    orders (the large, possibly skewed side) as the streamed side.
+    orders (the large, possibly skewed side) as the streamed side and spreads
+    hot customer ids over several tasks.
     """
     known = customer_row_counts(customers).select("customer_id", F.lit(True).alias("_known"))
     as_of = clock.as_of_col()
@@ -64,7 +65,7 @@ def rejected_orders(raw: DataFrame, customers: DataFrame, clock: RunClock) -> Da
     )
     cols = raw.columns
     return (
-        raw.join(known, "customer_id", "left")
+        skew_join(raw, known, "customer_id", "left")
         .withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
         .select(*cols, "reason")

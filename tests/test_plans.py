@@ -33,3 +33,16 @@ def test_no_python_or_cartesian_work(spark):
         plan = physical(df)
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in plan
+
+
+def test_hot_customers_are_spread_over_salts(spark):
+    folder = data_dir("sf0.01")
+    spark.conf.set("patronage.skew.rowsPerTask", "1000")
+    try:
+        df = silver.valid_orders(spark, folder)
+        plan = physical(df)
+        assert "xxhash64" in plan and "_salt" in plan
+        hot = df.groupBy("customer_id").count().orderBy("count", ascending=False).first()
+        assert hot["count"] > 1000
+    finally:
+        spark.conf.unset("patronage.skew.rowsPerTask")

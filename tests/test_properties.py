@@ -118,3 +118,22 @@ def test_single_join_fact_equals_two_join_fact(spark, folder):
     two = gold.order_fact(silver.valid_orders(clean, customers, CLOCK), customers, CLOCK)
     one = gold.order_fact_from_clean(clean, customers, CLOCK)
     assert spark_rows(one) == spark_rows(two)
+
+
+@pytest.mark.parametrize("per_task", [1, 50, 10_000_000])
+def test_salted_joins_equal_plain_joins(spark, folder, per_task):
+    from patronage.operators.joins import skew_join
+
+    orders = raw.orders(spark, folder)
+    customers = silver.clean_customers(raw.customers(spark, folder), CLOCK)
+    small = customers.select("customer_id", "email")
+    for how in ("inner", "left"):
+        salted = skew_join(orders, small, "customer_id", how, per_task)
+        plain = orders.join(small, "customer_id", how)
+        assert spark_rows(salted.select(*plain.columns)) == spark_rows(plain)
+    spark.conf.set("patronage.skew.rowsPerTask", str(per_task))
+    try:
+        fact = gold.order_fact_from_clean(silver.clean_orders(orders), customers, CLOCK)
+        assert fact.count() == gold.order_fact(silver.valid_orders(silver.clean_orders(orders), customers, CLOCK), customers, CLOCK).count()
+    finally:
+        spark.conf.unset("patronage.skew.rowsPerTask")
