@@ -32,13 +32,18 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """A SQL string literal holding text exactly."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def qualified(database: str, table: str) -> str:
     return f"{quote(database)}.{quote(table)}"
 
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the database if it is absent."""
-    where = f" LOCATION '{location}'" if location else ""
+    where = f" LOCATION {literal(location)}" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)}{where}")
 
 

@@ -268,3 +268,11 @@ def test_item_collection_snapshots(spark, scratch):
     for r in summary:
         assert r.path == f"{scratch}/{r.collection}"
         assert spark_rows(spark.read.parquet(r.path)) == spark_rows(flat[r.collection](spark, folder))
+
+
+def test_crawler_handles_quotes_in_paths(spark, scratch):
+    root = f"{scratch}/o'brien zone"
+    db = "crawl_q_" + os.path.basename(scratch).replace("-", "_")
+    spark.range(4).write.parquet(f"{root}/UserService/customers")
+    report = crawler.crawl(spark, db, pipeline.bronze_roots(root))
+    assert report.registered == ["customers"] and spark.table(f"{db}.customers").count() == 4
