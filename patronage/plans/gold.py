@@ -105,7 +105,7 @@ def profiles_from_groups(
         days_since("last_order_date", as_of).alias("days_since_last_order"),
         recency_segment("last_order_date", as_of, rules.active_days, rules.churned_days).alias("customer_segment"),
         clock.run_ts_col().alias("ingestion_date"),
-    )
+    ).select(*PROFILE_COLUMNS)
 
 
 def customer_profile(
@@ -128,8 +128,8 @@ def order_fact_from_clean(orders: DataFrame, customers: DataFrame, clock: RunClo
     (n copies) and the fact table pairs each copy with each of those n rows.
     Joining qualifying orders once to the customer rows, each carrying n, and
     repeating every joined row n times gives the same n*n rows, with only one
-    join touching the (large, possibly skewed) orders: adaptive execution can
-    then split a hot customer's partition without forcing another shuffle.
+    join touching the (large, possibly skewed) orders, which spreads hot
+    customers over salted tasks.
     """
     attrs = ["customer_sk", "first_name", "last_name", "email", "country"]
     with_copies = customers.select("customer_id", *attrs).join(customer_row_counts(customers), "customer_id")
