@@ -137,13 +137,15 @@ def spend_reconciliation(
 
 
 def month_ends(last: dt.date, months: int) -> list[dt.date]:
-    """The last day of each of `months` months ending with the month of `last`."""
+    """The last `months` month ends on or before `last`, oldest first."""
     out = []
-    y, m = last.year, last.month
+    first_of_next = dt.date(last.year + (last.month == 12), last.month % 12 + 1, 1)
+    end = first_of_next - dt.timedelta(days=1)
+    if end > last:
+        end = dt.date(last.year, last.month, 1) - dt.timedelta(days=1)
     for _ in range(months):
-        nxt = dt.date(y + (m == 12), m % 12 + 1, 1)
-        out.append(nxt - dt.timedelta(days=1))
-        y, m = (y - 1, 12) if m == 1 else (y, m - 1)
+        out.append(end)
+        end = dt.date(end.year, end.month, 1) - dt.timedelta(days=1)
     return sorted(out)
 
 
