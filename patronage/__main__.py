@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 
 from patronage.config import DUMP_CLOCK, RunClock
 from patronage.jobs import enrichment, gold, ingest, quality, reports, silver, streams, zones
@@ -37,6 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
+    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(levelname)s %(message)s")
 
     job = find_job(args.job)
     spark = build_session(f"patronage-{args.job}", args.master)
