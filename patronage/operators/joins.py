@@ -57,8 +57,12 @@ def join_customer_attributes(orders: DataFrame, customers: DataFrame, attrs: lis
 
 
 def join_customer_orders(customers: DataFrame, order_totals: DataFrame, key: str = KEY) -> DataFrame:
-    """Left join customers to per-customer order totals, keeping customers with none."""
-    return customers.join(order_totals, key, "left")
+    """Left join customers to per-customer order totals, keeping customers with none.
+
+    One id may hold many customer rows (a shared guest account, say), so the
+    customer side is the one whose hot keys are spread.
+    """
+    return skew_join(customers, order_totals, key, "left")
 
 
 # Rows of one key that a single join task should handle; keys with more rows

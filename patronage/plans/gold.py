@@ -132,7 +132,7 @@ def order_fact_from_clean(orders: DataFrame, customers: DataFrame, clock: RunClo
     customers over salted tasks.
     """
     attrs = ["customer_sk", "first_name", "last_name", "email", "country"]
-    with_copies = customers.select("customer_id", *attrs).join(customer_row_counts(customers), "customer_id")
+    with_copies = skew_join(customers.select("customer_id", *attrs), customer_row_counts(customers), "customer_id")
     joined = skew_join(qualifying_orders(orders, clock), with_copies, "customer_id", "inner")
     return add_audit_columns(replicate(joined), clock).select(*FACT_COLUMNS)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from patronage.config import CleaningRules, RunClock
 from patronage.functions import recency_segment, zero_if_null
 from patronage.operators.aggregates import group_by_profile
-from patronage.operators.joins import COPIES, customer_row_counts
+from patronage.operators.joins import COPIES, customer_row_counts, skew_join
 from patronage.plans.silver import qualifying_orders
 
 
@@ -183,8 +183,7 @@ def segment_history(
         ]
     )
     expanded = (
-        groups.join(copies, "customer_id", "inner")
-        .join(per_customer, "customer_id", "left")
+        skew_join(skew_join(groups, copies, "customer_id", "inner"), per_customer, "customer_id", "left")
         .select((F.col("profile_rows") * F.col(COPIES)).alias("weight"), F.explode(points).alias("p"))
         .select("weight", "p.*")
     )
