@@ -15,8 +15,10 @@ from hypothesis import strategies as st
 from compare import diff, normalize, spark_rows
 from patronage.config import DUMP_CLOCK
 from patronage.jobs import gold as gold_jobs
+from patronage.jobs import quality as quality_jobs
+from patronage.jobs import reports as report_jobs
 from patronage.jobs import silver as silver_jobs
-from patronage.plans import gold, silver
+from patronage.plans import gold, quality, reports, silver
 
 AS_OF = DUMP_CLOCK.as_of
 
@@ -83,6 +85,19 @@ def test_core_transforms_match_statements(spark, customers, orders):
         (gold.customer_profile_from_clean(clean_c, clean_o, DUMP_CLOCK), gold_jobs.CUSTOMER_PROFILE_SQL),
         (gold.customer_profile(clean_c, valid, DUMP_CLOCK), gold_jobs.CUSTOMER_PROFILE_SQL),
         (silver.unique_customers(clean_c), silver_jobs.UNIQUE_CLEAN_CUSTOMERS_SQL),
+        (quality.rejected_orders(raw_o, clean_c, DUMP_CLOCK), quality_jobs.REJECTED_ORDERS_SQL),
+        (reports.duplicate_customer_ids(clean_c, clean_o, DUMP_CLOCK), report_jobs.DUPLICATE_CUSTOMER_IDS_SQL),
+        (
+            reports.spend_reconciliation(
+                clean_c,
+                clean_o,
+                valid,
+                gold.order_fact_from_clean(clean_o, clean_c, DUMP_CLOCK),
+                gold.customer_profile_from_clean(clean_c, clean_o, DUMP_CLOCK),
+                DUMP_CLOCK,
+            ),
+            report_jobs.SPEND_RECONCILIATION_SQL,
+        ),
     ]
     for df, sql in cases:
         got, want = spark_rows(df), duck(sql, a_c, a_o)
