@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from patronage.sources.catalog import log_preview
+from patronage.sources.files import new_work_dir
 
 log = logging.getLogger("patronage")
 
@@ -56,13 +57,33 @@ def _parse_type(type_string: str) -> DataType:
 
 
 def infer_item_schema(items: DataFrame, column: str = "item", hints: dict[str, str] | None = None) -> StructType:
-    """The union schema of the items, by Spark's JSON inference; malformed lines are skipped."""
-    spark = items.sparkSession
-    jvm = spark.sparkContext._jvm
+    """The union schema of the items, by Spark's JSON inference; malformed lines are skipped.
+
+    Inference runs on the JVM over the items as they are. Where the JVM is not
+    reachable from Python (a Spark Connect session), the object lines are first
+    written as a JSON-lines export under the shared folder and inferred from there.
+    """
     texts = object_lines(items, column).select(F.col(column).alias("value"))
+    try:
+        schema = infer_on_jvm(texts)
+    except AttributeError:
+        schema = infer_from_export(texts)
+    return apply_hints(schema, hints)
+
+
+def infer_on_jvm(texts: DataFrame) -> StructType:
+    spark = texts.sparkSession
+    jvm = spark.sparkContext._jvm
     jds = getattr(texts._jdf, "as")(jvm.org.apache.spark.sql.Encoders.STRING())
     jdf = spark._jsparkSession.read().option("mode", "DROPMALFORMED").json(jds)
-    return apply_hints(StructType.fromJson(json.loads(jdf.schema().json())), hints)
+    return StructType.fromJson(json.loads(jdf.schema().json()))
+
+
+def infer_from_export(texts: DataFrame) -> StructType:
+    spark = texts.sparkSession
+    path = f"{new_work_dir(spark, 'item-export')}/lines"
+    texts.write.mode("overwrite").text(path)
+    return spark.read.option("mode", "DROPMALFORMED").json(path).schema
 
 
 def parse_items(items: DataFrame, schema: StructType, column: str = "item") -> DataFrame:

@@ -276,3 +276,9 @@ def test_crawler_handles_quotes_in_paths(spark, scratch):
     spark.range(4).write.parquet(f"{root}/UserService/customers")
     report = crawler.crawl(spark, db, pipeline.bronze_roots(root))
     assert report.registered == ["customers"] and spark.table(f"{db}.customers").count() == 4
+
+
+def test_item_inference_through_an_export_matches_the_jvm_path(spark):
+    df = spark.createDataFrame([(line,) for line in ITEM_LINES], "item string")
+    texts = items.object_lines(df).select(F.col("item").alias("value"))
+    assert items.infer_from_export(texts) == items.infer_on_jvm(texts)
