@@ -102,3 +102,23 @@ def test_core_transforms_match_statements(spark, customers, orders):
     for df, sql in cases:
         got, want = spark_rows(df), duck(sql, a_c, a_o)
         assert got == want, diff(got, want)
+
+
+CHANGE_TYPES = ORDER_TYPES + [("updated_at", pa.timestamp("us"))]
+CHANGE_SCHEMA = ORDER_SCHEMA + ", updated_at timestamp_ntz"
+change_times = st.one_of(st.none(), st.integers(0, 3).map(lambda h: dt.datetime(2026, 1, 1, h)))
+change_rows = st.tuples(
+    st.one_of(st.none(), st.integers(1, 5)), st.one_of(st.none(), st.integers(1, 3)), dates,
+    st.sampled_from(["new", "shipped", None]), amounts, change_times,
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(change_rows, min_size=0, max_size=25))
+def test_merge_matches_statement(spark, rows):
+    changes = spark.createDataFrame(rows, CHANGE_SCHEMA)
+    got = spark_rows(quality.latest_rows(changes, "order_id"))
+    con = duckdb.connect()
+    con.register("crm_orders", arrow(rows, CHANGE_TYPES))
+    want = Counter(tuple(normalize(v) for v in r) for r in con.execute(quality_jobs.MERGE_ORDER_CHANGES_SQL).fetchall())
+    assert got == want, diff(got, want)
