@@ -72,10 +72,24 @@ ROWS_PER_TASK_SETTING = "patronage.skew.rowsPerTask"
 SALT = "_salt"
 
 
+# Inputs estimated below this many bytes fit one task even if a single key
+# held every row, so their joins skip hot-key detection.
+MIN_INPUT_BYTES = 64 * 1024 * 1024
+MIN_INPUT_BYTES_SETTING = "patronage.skew.minInputBytes"
+
+
 def rows_per_task(spark) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK)))
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of df (file sizes for scans, an upper bound through filters)."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    except AttributeError:
+        return MIN_INPUT_BYTES * 2**20
+
+
 def hot_keys(big: DataFrame, key: str, per_task: int) -> DataFrame:
     """Keys holding more than per_task rows, with the number of tasks to spread each over.
 
@@ -88,7 +102,14 @@ def hot_keys(big: DataFrame, key: str, per_task: int) -> DataFrame:
     )
 
 
-def skew_join(big: DataFrame, small: DataFrame, key: str = KEY, how: str = "inner", per_task: int | None = None) -> DataFrame:
+def skew_join(
+    big: DataFrame,
+    small: DataFrame,
+    key: str = KEY,
+    how: str = "inner",
+    per_task: int | None = None,
+    min_input_bytes: int | None = None,
+) -> DataFrame:
     """Join big to small on key, spreading each hot key of big over several tasks.
 
     A row of big with a hot key gets a salt from a hash of its own values
@@ -98,11 +119,18 @@ def skew_join(big: DataFrame, small: DataFrame, key: str = KEY, how: str = "inne
     results. Other keys take salt 0 and join as usual.
 
     A streaming big side joins plainly: each micro-batch is bounded by the
-    trigger size, and a running key count would need streaming state.
+    trigger size, and a running key count would need streaming state. So does
+    a big side whose estimated size is under ``min_input_bytes``: one task can
+    take all of it, whatever its keys.
     """
     if big.isStreaming:
         return big.join(small, key, how)
-    per_task = per_task or rows_per_task(big.sparkSession)
+    spark = big.sparkSession
+    if min_input_bytes is None:
+        min_input_bytes = int(spark.conf.get(MIN_INPUT_BYTES_SETTING, str(MIN_INPUT_BYTES)))
+    if estimated_bytes(big) < min_input_bytes:
+        return big.join(small, key, how)
+    per_task = per_task or rows_per_task(spark)
     hot = F.broadcast(hot_keys(big, key, per_task))
     salts = F.coalesce(F.col("_salts"), F.lit(1))
     big_salted = big.join(hot, key, "left").withColumn(

@@ -38,6 +38,7 @@ def test_no_python_or_cartesian_work(spark):
 def test_hot_customers_are_spread_over_salts(spark):
     folder = data_dir("sf0.01")
     spark.conf.set("patronage.skew.rowsPerTask", "1000")
+    spark.conf.set("patronage.skew.minInputBytes", "0")
     try:
         df = silver.valid_orders(spark, folder)
         plan = physical(df)
@@ -46,3 +47,9 @@ def test_hot_customers_are_spread_over_salts(spark):
         assert hot["count"] > 1000
     finally:
         spark.conf.unset("patronage.skew.rowsPerTask")
+        spark.conf.unset("patronage.skew.minInputBytes")
+
+
+def test_small_inputs_skip_hot_key_detection(spark):
+    plan = physical(silver.valid_orders(spark, data_dir("sf0.01")))
+    assert "_salt" not in plan

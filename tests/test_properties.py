@@ -128,12 +128,14 @@ def test_salted_joins_equal_plain_joins(spark, folder, per_task):
     customers = silver.clean_customers(raw.customers(spark, folder), CLOCK)
     small = customers.select("customer_id", "email")
     for how in ("inner", "left"):
-        salted = skew_join(orders, small, "customer_id", how, per_task)
+        salted = skew_join(orders, small, "customer_id", how, per_task, min_input_bytes=0)
         plain = orders.join(small, "customer_id", how)
         assert spark_rows(salted.select(*plain.columns)) == spark_rows(plain)
     spark.conf.set("patronage.skew.rowsPerTask", str(per_task))
+    spark.conf.set("patronage.skew.minInputBytes", "0")
     try:
         fact = gold.order_fact_from_clean(silver.clean_orders(orders), customers, CLOCK)
         assert fact.count() == gold.order_fact(silver.valid_orders(silver.clean_orders(orders), customers, CLOCK), customers, CLOCK).count()
     finally:
         spark.conf.unset("patronage.skew.rowsPerTask")
+        spark.conf.unset("patronage.skew.minInputBytes")
