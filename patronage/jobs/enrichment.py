@@ -18,6 +18,14 @@ def support_tickets_per_customer(spark: SparkSession, source_dir: str, clock: Ru
     return enrichment.tickets_per_customer(tickets, customers)
 
 
+def customer_profile_with_support(
+    spark: SparkSession, source_dir: str, clock: RunClock = DUMP_CLOCK
+) -> DataFrame:
+    """Customer profiles with tickets, open and escalated tickets, satisfaction and last contact."""
+    tickets = support_tickets_per_customer(spark, source_dir, clock)
+    return enrichment.profiles_with_support(gold_jobs.customer_profile(spark, source_dir, clock), tickets)
+
+
 def campaign_audience(spark: SparkSession, source_dir: str, clock: RunClock = DUMP_CLOCK) -> DataFrame:
     """Per campaign, the customer profiles its target countries and segment reach, with their spend."""
     campaigns = ingest.flatten_campaign_items(spark, source_dir)
@@ -84,3 +92,10 @@ SELECT campaign_id, account, status, segment,
 FROM t LEFT JOIN s ON t.country = s.country
 GROUP BY 1, 2, 3, 4
 """
+
+CUSTOMER_PROFILE_WITH_SUPPORT_SQL = f"""
+WITH p AS ({gold_jobs.CUSTOMER_PROFILE_SQL}), t AS ({SUPPORT_TICKETS_PER_CUSTOMER_SQL})
+SELECT p.*, coalesce(t.tickets, 0) AS tickets, coalesce(t.open_tickets, 0) AS open_tickets,
+       coalesce(t.escalated_tickets, 0) AS escalated_tickets, t.avg_csat, t.last_opened_at
+FROM p LEFT JOIN t ON p.customer_id = t.customer_id
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.operators.joins import customer_row_counts
+from patronage.operators.joins import customer_row_counts, skew_join
 from patronage.plans.quality import latest_rows
 
 OPEN_STATUSES = ("open", "pending")
@@ -85,3 +85,23 @@ def campaign_audience(campaigns: DataFrame, profiles: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("_hit"), F.col("profiles"))), F.lit(0)).cast("bigint").alias("audience_profiles"),
         F.coalesce(F.sum(F.when(F.col("_hit"), F.col("spend"))), F.lit(0)).cast(spend_type).alias("audience_spend"),
     )
+
+
+def profiles_with_support(profiles: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Customer profiles with their support-ticket summary; 0 tickets where there are none.
+
+    The summary is one row per customer id, so every profile row keeps its
+    place and gains the same figures as the other profiles of its id.
+    """
+    summary = tickets.select(
+        "customer_id", "tickets", "open_tickets", "escalated_tickets", "avg_csat", "last_opened_at"
+    )
+    joined = skew_join(profiles, summary, "customer_id", "left")
+    return joined.select(
+        *profiles.columns,
+        F.coalesce(F.col("tickets"), F.lit(0)).alias("tickets"),
+        F.coalesce(F.col("open_tickets"), F.lit(0)).alias("open_tickets"),
+        F.coalesce(F.col("escalated_tickets"), F.lit(0)).alias("escalated_tickets"),
+        "avg_csat",
+        "last_opened_at",
+    )
