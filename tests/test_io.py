@@ -282,3 +282,16 @@ def test_item_inference_through_an_export_matches_the_jvm_path(spark):
     df = spark.createDataFrame([(line,) for line in ITEM_LINES], "item string")
     texts = items.object_lines(df).select(F.col("item").alias("value"))
     assert items.infer_from_export(texts) == items.infer_on_jvm(texts)
+
+
+def test_incremental_job_with_a_bookmark(spark, scratch):
+    folder = data_dir("sf0.01")
+    mark = dt.datetime(2026, 1, 1)
+    target = f"{scratch}/OrderService/orders"
+    got = spark_rows(ingest.incremental_order_ingest(spark, folder, mark, target))
+    want = duckdb_rows(
+        "SELECT * FROM crm_orders WHERE updated_at > TIMESTAMP '2026-01-01 00:00:00'", folder, ["crm_orders"]
+    )
+    assert got == want
+    assert spark.read.parquet(target).count() == sum(want.values())
+    assert incremental.read_bookmark(spark, target) > mark
