@@ -31,16 +31,16 @@ def _half_keys(line: Column) -> Column:
 def _variants(lines: DataFrame) -> DataFrame:
     """Hashed keys of each line (place -1) and of the line without each of its characters (its place).
 
-    ``lines`` has columns at and text. A key combines the hashes of characters
+    ``lines`` has columns line (a number) and text. A key combines the hashes of characters
     with their places, so that running totals give all keys in one pass.
     """
-    chars = lines.select("at", F.posexplode(F.split("text", "")).alias("i", "char"))
+    chars = lines.select("line", F.posexplode(F.split("text", "")).alias("i", "char"))
     here, moved = F.xxhash64("char", "i"), F.xxhash64("char", F.col("i") - 1)
-    line = Window.partitionBy("at").orderBy("i")
-    so_far = line.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    place = Window.partitionBy("line").orderBy("i")
+    so_far = place.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = place.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sums = chars.select(
-        "at",
+        "line",
         "i",
         F.bit_xor(here).over(so_far).bitwiseXOR(here).alias("before"),
         F.bit_xor(moved).over(whole).bitwiseXOR(F.bit_xor(moved).over(so_far)).alias("after"),
@@ -49,11 +49,11 @@ def _variants(lines: DataFrame) -> DataFrame:
     without = F.struct("i", F.col("before").bitwiseXOR(F.col("after")).alias("variant"))
     with_all = F.struct(F.lit(-1).alias("i"), F.col("all").alias("variant"))
     keys = F.when(F.col("i") == 0, F.array(with_all, without)).otherwise(F.array(without))
-    return sums.select("at", F.explode(keys).alias("k")).select("at", "k.i", "k.variant")
+    return sums.select("line", F.explode(keys).alias("k")).select("line", "k.i", "k.variant")
 
 
 def _one_edit_later(lines: DataFrame) -> DataFrame:
-    """Places (column at) of the lines that are one edit from an earlier one.
+    """Numbers (column line) of the lines that are one edit from one with a smaller number.
 
     Two lines that differ in one character are equal without it; a line with
     one character more is equal to the other without it. Lines equal without
@@ -63,17 +63,17 @@ def _one_edit_later(lines: DataFrame) -> DataFrame:
     keys = stored(_variants(lines), "variants")
     cut = keys.where("i >= 0")
     replaced = (
-        cut.groupBy("variant", "i").agg(F.min("at").alias("a"), F.collect_set("at").alias("b")).where(F.size("b") > 1)
+        cut.groupBy("variant", "i").agg(F.min("line").alias("a"), F.collect_set("line").alias("b")).where(F.size("b") > 1)
         .select("a", F.explode("b").alias("b"))
     )
-    inserted = cut.select("variant", F.col("at").alias("a")).join(
-        keys.where("i < 0").select("variant", F.col("at").alias("b")), "variant"
+    inserted = cut.select("variant", F.col("line").alias("a")).join(
+        keys.where("i < 0").select("variant", F.col("line").alias("b")), "variant"
     )
     pairs = replaced.union(inserted.select("a", "b")).where("a <> b")
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    texts = [lines.select(F.col("at").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab"]
+    texts = [lines.select(F.col("line").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab"]
     near = F.levenshtein("text_a", "text_b", 1) >= 0
-    return pairs.join(texts[0], "a").join(texts[1], "b").where(near).select(F.col("b").alias("at")).distinct()
+    return pairs.join(texts[0], "a").join(texts[1], "b").where(near).select(F.col("b").alias("line")).distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", min_chars: int = 20) -> DataFrame:
@@ -104,8 +104,9 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_
     shared = stored(halves.groupBy("half").count().where("count > 1").select("half"), "halves")
     close = stored(with_small(halves, shared, ["half"], "left_semi").select("at").distinct(), "close")
     places = close.select("at.id", "at.hash", "at.i")
-    close = stored(with_small(lines, places, ["id", "hash", "i"], "left_semi").select(at.alias("at"), "text").distinct(), "texts")
-    kept = firsts.join(_one_edit_later(close), "at", "left_anti")
+    close = with_small(lines, places, ["id", "hash", "i"], "left_semi").select(at.alias("at"), "text").distinct()
+    close = stored(close.orderBy("at").withColumn("line", F.monotonically_increasing_id()), "texts")  # numbered in order
+    kept = firsts.join(close.join(_one_edit_later(close), "line", "left_semi"), "at", "left_anti")
 
     # One character for each line up to the last kept one: 1 if it is kept.
     kept = kept.groupBy("at.id", "at.hash").agg(F.sort_array(F.collect_list("at.i")).alias("i"))
