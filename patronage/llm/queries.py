@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm import chats, language, lines, mixing, personal, pieces, simhash, url_rules
+from patronage.llm import chats, embeddings, language, lines, mixing, personal, pieces, simhash, top_k, url_rules
 from patronage.sources.files import source_table
 
 URL_RULES = [
@@ -110,8 +110,11 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def embedding_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """Each vector's near duplicates of the same label, and whether it is the one to keep."""
+    return embeddings.near_duplicate_vectors(source_table(spark, sf_dir, "embeddings"))
 
 
-def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
-    raise NotImplementedError
+def nearest_vectors(spark: SparkSession, sf_dir: str, every: int = 100) -> DataFrame:
+    """The ten vectors with the highest inner product, for each vector whose id ``every`` divides."""
+    vectors = source_table(spark, sf_dir, "embeddings")
+    return top_k.top_k(vectors, vectors.where(F.col("vec_id") % every == 0))
