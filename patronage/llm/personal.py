@@ -131,15 +131,15 @@ def find_personal(
     found = stored(found.groupBy("id", "hash").agg(F.any_value("spans").alias("spans"), F.count("*").alias("n")), "found")
     terms = stored(revealing_terms(rows, found, least, share), "revealing")
     marked = docs.drop("personal").withColumns({"_id": docs[doc_id], "_hash": text_hash(docs[text])})
-    right = found.select(F.col("id").alias("_id"), F.col("hash").alias("_hash"), "spans")
+    right = found.select(F.col("id").alias("_id"), F.col("hash").alias("_hash"), F.col("spans").alias("_spans"))
     marked = with_small(marked, right, ["_id", "_hash"])
     marked = with_small(marked, terms.withColumnsRenamed({"id": "_id", "hash": "_hash", "terms": "_terms"}), ["_id", "_hash"])
     none = F.array().cast(SPANS_SQL)
-    base = F.coalesce("spans", none)
+    base = F.coalesce("_spans", none)
     extra = F.arrow_udf(_find_terms, SPANS_SQL)(F.when(F.col("_terms").isNotNull(), F.col(text)), "_terms")
     extra = F.filter(extra, lambda e: ~F.exists(base, lambda b: (b.start < e.end) & (e.start < b.end)))
     personal = F.transform(F.concat(base, extra), lambda s: F.struct(s.kind.alias("kind"), s.start.alias("start"), s.end.alias("end")))
-    return marked.withColumn("personal", personal).drop("_id", "_hash", "_terms", "spans")
+    return marked.withColumn("personal", personal).drop("_id", "_hash", "_terms", "_spans")
 
 
 def _redact(texts: pa.Array, spans: pa.Array) -> pa.Array:
