@@ -31,6 +31,8 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 SPANS = pa.list_(
     pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("value", pa.string()), ("around", pa.string())])
 )
+PERSONAL = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
+PERSONAL_SQL = "array<struct<kind string, start long, end long>>"
 SPANS_SQL = "array<struct<kind string, start long, end long, value string, around string>>"
 
 
@@ -79,14 +81,17 @@ def _find(texts: pa.Array) -> pa.Array:
     return pa.array(out, SPANS)
 
 
-def _find_terms(texts: pa.Array, terms: pa.Array) -> pa.Array:
+def _with_terms(texts: pa.Array, found: pa.Array, terms: pa.Array) -> pa.Array:
+    """The found spans, then those of the terms that lie in none of them."""
     words = regex.compile(r"[\p{L}\p{N}]+")
     out = []
-    for text, known in zip(texts.to_pylist(), terms.to_pylist()):
-        known = set(known or ())
-        spans = (m.span() for m in words.finditer(text or "") if m[0] in known) if known else ()
-        out.append([{"kind": REVEALING, "start": a, "end": b} for a, b in spans])
-    return pa.array(out, SPANS)
+    for text, spans, known in zip(texts.to_pylist(), found.to_pylist(), terms.to_pylist()):
+        spans, known = [{k: s[k] for k in ("kind", "start", "end")} for s in spans or ()], set(known or ())
+        for a, b in (m.span() for m in words.finditer(text) if m[0] in known) if text and known else ():
+            if not any(s["start"] < b and a < s["end"] for s in spans):
+                spans.append({"kind": REVEALING, "start": a, "end": b})
+        out.append(spans)
+    return pa.array(out, PERSONAL)
 
 
 def revealing_terms(docs: DataFrame, found: DataFrame, least: int, share: float) -> DataFrame:
@@ -134,11 +139,8 @@ def find_personal(
     right = found.select(F.col("id").alias("_id"), F.col("hash").alias("_hash"), F.col("spans").alias("_spans"))
     marked = with_small(marked, right, ["_id", "_hash"])
     marked = with_small(marked, terms.withColumnsRenamed({"id": "_id", "hash": "_hash", "terms": "_terms"}), ["_id", "_hash"])
-    none = F.array().cast(SPANS_SQL)
-    base = F.coalesce("_spans", none)
-    extra = F.arrow_udf(_find_terms, SPANS_SQL)(F.when(F.col("_terms").isNotNull(), F.col(text)), "_terms")
-    extra = F.filter(extra, lambda e: ~F.exists(base, lambda b: (b.start < e.end) & (e.start < b.end)))
-    personal = F.transform(F.concat(base, extra), lambda s: F.struct(s.kind.alias("kind"), s.start.alias("start"), s.end.alias("end")))
+    # Texts without revealing words need not leave the JVM.
+    personal = F.arrow_udf(_with_terms, PERSONAL_SQL)(F.when(F.col("_terms").isNotNull(), F.col(text)), "_spans", "_terms")
     return marked.withColumn("personal", personal).drop("_id", "_hash", "_terms", "_spans")
 
 

@@ -57,7 +57,7 @@ def test_patterns_match_their_plain_form():
 
 def test_revealing_words_are_found_and_removed(spark):
     rows = [(i, f"{'Copy' * i} note {i} by Zorblax at z@x.org, and the rest {i}") for i in range(8)]
-    rows += [(10 + i, f"note {i} by the rest and others") for i in range(30)]
+    rows += [(10 + i, f"note {i} at or by the rest and others") for i in range(30)]
     rows += [(50, "Zorblax wrote this"), (51, None), (52, ""), (None, "z@x.org"), (50, "Zorblax wrote this")]
     rows += [(60 + i, "a copied text with rare Quuxly near q@x.org") for i in range(9)]
     df = spark.createDataFrame([(*r, "clash") for r in rows], "doc_id long, text string, spans string")
