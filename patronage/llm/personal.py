@@ -107,7 +107,10 @@ def revealing_terms(docs: DataFrame, found: DataFrame, least: int, share: float)
     near = stored(spans.select("id", "hash", "n", "s.value", F.xxhash64("s.around").alias("place"), words).where("term <> ''"), "near")
     places = near.groupBy("value", "term").agg(F.countDistinct("place").alias("places")).where(F.col("places") >= least)
     both = near.select("id", "hash", "n", "value", "term").distinct().groupBy("value", "term").agg(F.sum("n").alias("both"))
-    pairs = stored(both.join(places, ["value", "term"]), "pairs")
+    # A document with the word near any value holds the word, which rules out common words before all texts are read.
+    known = near.select("id", "hash", "n", "term").distinct().groupBy("term").agg(F.sum("n").alias("known"))
+    likely = both.join(places, ["value", "term"]).join(known, "term").where(F.col("both") >= share * F.col("known"))
+    pairs = stored(likely.select("value", "term", "both"), "pairs")
     held = docs.select("id", "hash", F.explode(F.array_distinct(F.split("text", NO_TERM))).alias("term"))
     counts = with_small(held, stored(pairs.select("term").distinct(), "terms"), ["term"], "left_semi").groupBy("term").count()
     sure = stored(pairs.join(counts, "term").where(F.col("both") >= share * F.col("count")).select("term").distinct(), "sure")
