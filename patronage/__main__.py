@@ -1,10 +1,12 @@
 """Run one job from the command line and write its result.
 
     python -m patronage <job> <folder of raw dumps> <output folder> [--as-of DATE] [--run-ts TS]
-        [--format parquet] [--master local[8]]
+        [--environment NAME --root FOLDER] [--conf KEY=VALUE ...] [--format parquet] [--master local[8]]
 
 <job> is a function name from patronage.jobs (for example customer_profile,
-segment_counts, publish_gold or stream_valid_orders).
+segment_counts, publish_gold or stream_valid_orders). Without --as-of it runs as of now. Jobs that publish
+tables put them into the environment's databases, under <root>/<environment>/<zone>; --conf sets Spark's
+settings, such as a durable catalog.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ import argparse
 import inspect
 import logging
 
-from patronage.config import DUMP_CLOCK, RunClock
+from patronage.config import Environment, RunClock
 from patronage.jobs import enrichment, gold, ingest, quality, reports, silver, streams, zones
 from patronage.session import build_session
 
@@ -37,14 +39,24 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--run-ts", default=None)
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--master", default=None)
+    parser.add_argument("--environment", default=None)
+    parser.add_argument("--root", default=None)
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(levelname)s %(message)s")
 
     job = find_job(args.job)
-    spark = build_session(f"patronage-{args.job}", args.master)
+    if (args.environment is None) != (args.root is None):
+        parser.error("--environment and --root go together")
+    takes = inspect.signature(job).parameters
     kwargs = {}
-    if "clock" in inspect.signature(job).parameters:
-        kwargs["clock"] = RunClock.at(args.as_of, args.run_ts) if args.as_of else DUMP_CLOCK
+    if args.environment is not None:
+        if "env" not in takes:
+            parser.error(f"{args.job} publishes no environment")
+        kwargs["env"] = Environment(args.environment, args.root)
+    spark = build_session(f"patronage-{args.job}", args.master, dict(c.split("=", 1) for c in args.conf))
+    if "clock" in takes:
+        kwargs["clock"] = RunClock.at(args.as_of, args.run_ts) if args.as_of else RunClock.now(spark)
     job(spark, args.source_dir, **kwargs).write.mode("overwrite").format(args.format).save(args.output)
 
 

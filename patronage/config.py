@@ -9,9 +9,10 @@ pipeline has always applied, including its lenient email check.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -27,8 +28,10 @@ class RunClock:
     run_ts: dt.datetime
 
     @classmethod
-    def now(cls) -> "RunClock":
-        ts = dt.datetime.now().replace(microsecond=0)
+    def now(cls, spark: SparkSession) -> "RunClock":
+        """The present in the session's time zone."""
+        text = spark.range(1).select(F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss")).first()[0]
+        ts = dt.datetime.fromisoformat(text)
         return cls(ts.date(), ts)
 
     @classmethod
@@ -109,13 +112,19 @@ class Environment:
 
     Database names carry the environment name, and every zone lives under the
     environment's own root, so two environments never share a database or a
-    folder.
+    folder. Names are kept in lower case, as the catalog does not tell cases
+    apart, and hold only letters, digits and underscores, as it allows no others.
     """
 
     name: str
     root: str
     prefix: str = "customer_analytics"
 
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "name", self.name.lower())
+        if not re.fullmatch("[a-z0-9_]+", self.name):
+            raise ValueError(f"environment name {self.name!r}: use letters, digits and underscores")
+
     def database(self, zone: str) -> str:
         return f"{self.prefix}_{zone}_{self.name}".lower()
 

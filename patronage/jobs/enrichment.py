@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.config import DUMP_CLOCK, RunClock
 from patronage.jobs import gold as gold_jobs
 from patronage.jobs import ingest, raw
-from patronage.jobs import silver as silver_sql
 from patronage.plans import enrichment, silver
 
 
@@ -27,75 +26,6 @@ def customer_profile_with_support(
 
 
 def campaign_audience(spark: SparkSession, source_dir: str, clock: RunClock = DUMP_CLOCK) -> DataFrame:
-    """Per campaign, the customer profiles its target countries and segment reach, with their spend."""
+    """Per campaign, the customers its target countries and segment reach, with their spend."""
     campaigns = ingest.flatten_campaign_items(spark, source_dir)
-    return enrichment.campaign_audience(campaigns, gold_jobs.customer_profile(spark, source_dir, clock))
-
-
-# DuckDB statements stating what the jobs above return with the default clock.
-
-_TICKET_LINES = """
-    SELECT item FROM support_items
-    WHERE trim(item) <> '' AND ltrim(item) LIKE '{%' AND json_valid(item)
-"""
-
-SUPPORT_TICKETS_PER_CUSTOMER_SQL = f"""
-WITH t AS (
-    SELECT json_extract_string(item, '$.ticket_id') AS ticket_id,
-           json_extract_string(item, '$.customer_id') AS customer_id,
-           json_extract_string(item, '$.status') AS status,
-           json_extract_string(item, '$.closed_at') AS closed_at,
-           json_extract_string(item, '$.opened_at') AS opened_at,
-           json_extract(item, '$.escalation') AS escalation,
-           CAST(json_extract(item, '$.csat') AS DOUBLE) AS csat,
-           item
-    FROM ({_TICKET_LINES}) l
-),
-cur AS (
-    SELECT * FROM (
-        SELECT *, row_number() OVER (
-            PARTITION BY ticket_id
-            ORDER BY closed_at IS NOT NULL DESC, closed_at DESC NULLS LAST, item DESC) AS rn
-        FROM t WHERE ticket_id IS NOT NULL
-    ) WHERE rn = 1
-),
-known AS (SELECT DISTINCT customer_id FROM ({silver_sql.CLEAN_CUSTOMERS_SQL}) c)
-SELECT try_cast(cur.customer_id AS BIGINT) AS customer_id, count(*) AS tickets,
-       count(*) FILTER (WHERE lower(trim(status, ' ')) IN ('open', 'pending')) AS open_tickets,
-       count(*) FILTER (WHERE escalation IS NOT NULL AND CAST(escalation AS VARCHAR) <> 'null') AS escalated_tickets,
-       avg(csat) AS avg_csat,
-       max(CAST(try_cast(opened_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP)) AS last_opened_at,
-       bool_or(k.customer_id IS NOT NULL) AS known_customer
-FROM cur LEFT JOIN known k ON try_cast(cur.customer_id AS BIGINT) = k.customer_id
-WHERE try_cast(cur.customer_id AS BIGINT) IS NOT NULL
-GROUP BY 1
-"""
-
-CAMPAIGN_AUDIENCE_SQL = f"""
-WITH raw AS (
-    SELECT DISTINCT json_extract_string(item, '$.campaign_id') AS campaign_id,
-           json_extract_string(item, '$.account') AS account,
-           json_extract_string(item, '$.status') AS status,
-           json_extract_string(item, '$.target.segment') AS segment,
-           CAST(json_extract(item, '$.target.countries') AS VARCHAR[]) AS countries
-    FROM campaign_items WHERE trim(item) <> '' AND json_valid(item)
-),
-t AS (SELECT campaign_id, account, status, segment, unnest(list_distinct(countries)) AS country FROM raw),
-p AS ({gold_jobs.CUSTOMER_PROFILE_SQL}),
-s AS (SELECT country, customer_segment, count(*) AS profiles, sum(total_spend) AS spend FROM p GROUP BY 1, 2)
-SELECT campaign_id, account, status, segment,
-       list_sort(list_distinct(list(t.country) FILTER (WHERE t.country IS NOT NULL))) AS countries,
-       CAST(coalesce(sum(profiles) FILTER (WHERE segment = 'all' OR segment = customer_segment), 0) AS BIGINT)
-           AS audience_profiles,
-       CAST(coalesce(sum(spend) FILTER (WHERE segment = 'all' OR segment = customer_segment), 0) AS DECIMAL(38, 2))
-           AS audience_spend
-FROM t LEFT JOIN s ON t.country = s.country
-GROUP BY 1, 2, 3, 4
-"""
-
-CUSTOMER_PROFILE_WITH_SUPPORT_SQL = f"""
-WITH p AS ({gold_jobs.CUSTOMER_PROFILE_SQL}), t AS ({SUPPORT_TICKETS_PER_CUSTOMER_SQL})
-SELECT p.*, coalesce(t.tickets, 0) AS tickets, coalesce(t.open_tickets, 0) AS open_tickets,
-       coalesce(t.escalated_tickets, 0) AS escalated_tickets, t.avg_csat, t.last_opened_at
-FROM p LEFT JOIN t ON p.customer_id = t.customer_id
-"""
+    return enrichment.campaign_audience(campaigns, gold_jobs.customer_profile_unique(spark, source_dir, clock))

@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.jobs import raw
-from patronage.jobs import silver as silver_sql
 from patronage.plans import silver
 from patronage.sources import incremental, items, relational
 from patronage.sources.catalog import publish_table as publish
@@ -100,9 +99,13 @@ def flatten_campaign_items(spark: SparkSession, source_dir: str) -> DataFrame:
 def incremental_order_ingest(
     spark: SparkSession, source_dir: str, bookmark: dt.datetime | None = None, target: str | None = None
 ) -> DataFrame:
-    """Append the order rows changed since the bookmark to bronze orders and return them."""
+    """Append the order rows changed since the bookmark to bronze orders and return them.
+
+    Without a bookmark, a run goes on from the latest change that the target holds.
+    """
     target = target or f"{new_work_dir(spark, 'bronze')}/OrderService/orders"
     orders = raw.orders(spark, source_dir)
+    bookmark = bookmark or incremental.read_bookmark(spark, target)
     incremental.append_changes(orders, target, bookmark)
     return incremental.changed_since(orders, bookmark)
 
@@ -156,7 +159,6 @@ SNAPSHOT_SOURCE_TABLE_SQL = "SELECT * FROM crm_orders"
 
 INCREMENTAL_ORDER_INGEST_SQL = "SELECT * FROM crm_orders"
 
-PUBLISH_TABLE_SQL = silver_sql.CLEAN_ORDERS_SQL
 
 INGEST_ITEM_COLLECTIONS_COUNTS_SQL = f"""
 SELECT collection, count(*) FILTER (WHERE good) AS row_count,

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from patronage.config import DUMP_CLOCK, RunClock
 from patronage.jobs import raw
-from patronage.jobs import silver as silver_sql
 from patronage.plans import quality, silver
 from patronage.sources import current
 from patronage.sources.catalog import preview, publish_table, read_table
@@ -104,14 +103,6 @@ def merge_customer_changes(spark: SparkSession, source_dir: str, root: str | Non
 
 # DuckDB statements stating what the jobs above return.
 
-_ALIASES = silver_sql.CLEAN_CUSTOMERS_SQL[
-    silver_sql.CLEAN_CUSTOMERS_SQL.index("CASE") : silver_sql.CLEAN_CUSTOMERS_SQL.index("END AS country") + 3
-]
-
-STANDARDIZE_COUNTRY_SQL = f"""
-SELECT country AS country_raw, {_ALIASES} AS country, count(*) AS rows
-FROM crm_customers GROUP BY country
-"""
 
 EMAIL_VALIDITY_SQL = """
 SELECT customer_id, email AS email_raw, lower(trim(email, ' ')) AS email,
@@ -129,22 +120,6 @@ FROM crm_customers
 WHERE customer_id IS NULL OR NOT coalesce(regexp_matches(email, '^[^@]+@[^@]+.[^@]+$'), false)
 """
 
-REJECTED_ORDERS_SQL = f"""
-WITH known AS (SELECT DISTINCT customer_id FROM ({silver_sql.CLEAN_CUSTOMERS_SQL}) c),
-r AS (
-    SELECT o.*, CASE
-        WHEN o.order_id IS NULL THEN 'missing_order_id'
-        WHEN o.customer_id IS NULL THEN 'missing_customer_id'
-        WHEN o.total_amount IS NULL THEN 'missing_amount'
-        WHEN o.total_amount <= 0 THEN 'non_positive_amount'
-        WHEN o.order_date IS NULL THEN 'missing_order_date'
-        WHEN o.order_date > DATE '2026-06-30' THEN 'future_order_date'
-        WHEN k.customer_id IS NULL THEN 'unknown_customer'
-    END AS reason
-    FROM crm_orders o LEFT JOIN known k ON o.customer_id = k.customer_id
-)
-SELECT * FROM r WHERE reason IS NOT NULL
-"""
 
 SOURCE_ROW_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}"

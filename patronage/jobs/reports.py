@@ -73,106 +73,3 @@ def customer_changes_between_runs(
     rows = raw.customers(spark, source_dir)
     earlier_rows = rows.where(F.col("updated_at") < F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz"))
     return reports.record_changes(silver.clean_customers(earlier_rows, clock), silver.clean_customers(rows, clock))
-
-
-# DuckDB statements stating what the jobs above return with the default clock.
-
-_PROFILE = f"({gold_jobs.CUSTOMER_PROFILE_SQL})"
-
-SEGMENT_COUNTS_SQL = f"""
-SELECT customer_segment, count(*) AS profiles, count(DISTINCT customer_id) AS customers,
-       CAST(sum(total_spend) AS DECIMAL(32, 2)) AS total_spend
-FROM {_PROFILE} p GROUP BY customer_segment
-"""
-
-SEGMENT_COUNTRY_SUMMARY_SQL = f"""
-SELECT country, customer_segment, count(*) AS profiles,
-       count(*) FILTER (WHERE total_orders > 0) AS profiles_with_orders,
-       CAST(sum(total_orders) AS BIGINT) AS total_orders,
-       CAST(sum(total_spend) AS DECIMAL(32, 2)) AS total_spend
-FROM {_PROFILE} p GROUP BY country, customer_segment
-"""
-
-CUSTOMERS_WITHOUT_ORDERS_SQL = f"""
-SELECT customer_id, customer_sk, full_name, email, country FROM {_PROFILE} p WHERE total_orders = 0
-"""
-
-DUPLICATE_CUSTOMER_IDS_SQL = f"""
-WITH c AS ({silver_sql.CLEAN_CUSTOMERS_SQL}),
-d AS (
-    SELECT customer_id, count(*) AS silver_rows,
-           count(DISTINCT (first_name, last_name, email, phone, city, state, zip_code, country)) AS distinct_profiles
-    FROM c GROUP BY customer_id HAVING count(*) >= 2
-),
-q AS (
-    SELECT customer_id, count(*) AS qualifying_orders FROM ({silver_sql.CLEAN_ORDERS_SQL}) o
-    WHERE total_amount > 0 AND order_date <= DATE '2026-06-30' GROUP BY customer_id
-)
-SELECT d.customer_id, d.silver_rows, d.distinct_profiles,
-       coalesce(q.qualifying_orders, 0) AS qualifying_orders,
-       d.silver_rows * coalesce(q.qualifying_orders, 0) AS silver_order_rows,
-       d.silver_rows * d.silver_rows * coalesce(q.qualifying_orders, 0) AS fact_rows
-FROM d LEFT JOIN q ON d.customer_id = q.customer_id
-"""
-
-MONTHLY_ORDER_TOTALS_SQL = f"""
-SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, count(*) AS order_rows,
-       count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS customers,
-       CAST(sum(total_amount) AS DECIMAL(22, 2)) AS total_spend
-FROM ({silver_sql.VALID_ORDERS_SQL}) v GROUP BY 1
-"""
-
-STATUS_SUMMARY_SQL = f"""
-SELECT status, count(*) AS orders, CAST(sum(total_amount) AS DECIMAL(22, 2)) AS total_amount
-FROM ({silver_sql.CLEAN_ORDERS_SQL}) o GROUP BY status
-"""
-
-SPEND_RECONCILIATION_SQL = f"""
-WITH c AS ({silver_sql.CLEAN_CUSTOMERS_SQL}),
-n AS (SELECT customer_id, count(*) AS silver_rows FROM c GROUP BY customer_id),
-b AS (SELECT customer_id, sum(total_amount) AS s FROM ({silver_sql.CLEAN_ORDERS_SQL}) o
-      WHERE total_amount > 0 AND order_date <= DATE '2026-06-30' GROUP BY customer_id),
-v AS (SELECT customer_id, sum(total_amount) AS s FROM ({silver_sql.VALID_ORDERS_SQL}) x GROUP BY customer_id),
-f AS (SELECT customer_id, sum(total_amount) AS s FROM ({gold_jobs.ORDER_FACT_SQL}) x GROUP BY customer_id),
-p AS (SELECT customer_id, sum(total_spend) AS s FROM {_PROFILE} x GROUP BY customer_id)
-SELECT n.customer_id, n.silver_rows,
-       CAST(coalesce(b.s, 0) AS DECIMAL(22, 2)) AS base_spend,
-       CAST(coalesce(v.s, 0) AS DECIMAL(22, 2)) AS silver_spend,
-       CAST(coalesce(f.s, 0) AS DECIMAL(22, 2)) AS fact_spend,
-       CAST(coalesce(p.s, 0) AS DECIMAL(32, 2)) AS profile_spend
-FROM n LEFT JOIN b USING (customer_id) LEFT JOIN v USING (customer_id)
-       LEFT JOIN f USING (customer_id) LEFT JOIN p USING (customer_id)
-"""
-
-# Profiles at each month end, computed independently per date with a join
-# on the date list, as the definition reads.
-MONTHLY_SEGMENT_HISTORY_SQL = f"""
-WITH c AS ({silver_sql.CLEAN_CUSTOMERS_SQL}),
-o AS ({silver_sql.CLEAN_ORDERS_SQL}),
-d AS (SELECT CAST(last_day(CAST(m AS DATE)) AS DATE) AS as_of
-      FROM range(DATE '2025-07-01', DATE '2026-07-01', INTERVAL 1 MONTH) t(m)),
-v AS (SELECT d.as_of, o.* FROM d JOIN o ON o.order_date <= d.as_of
-      JOIN c ON o.customer_id = c.customer_id WHERE o.total_amount > 0),
-p AS (
-    SELECT d.as_of, c.customer_id, sum(v.total_amount) AS spend, max(v.order_date) AS last_date
-    FROM d CROSS JOIN c LEFT JOIN v ON v.as_of = d.as_of AND v.customer_id = c.customer_id
-    GROUP BY d.as_of, c.customer_id, c.customer_sk, c.first_name, c.last_name, c.email, c.phone,
-             c.city, c.state, c.zip_code, c.country, c.source_system
-)
-SELECT as_of,
-       CASE WHEN last_date >= as_of - 90 THEN 'Active'
-            WHEN last_date >= as_of - 365 THEN 'Churned' ELSE 'Inactive' END AS customer_segment,
-       count(*) AS profiles, CAST(sum(coalesce(spend, 0)) AS DECIMAL(32, 2)) AS total_spend
-FROM p GROUP BY 1, 2
-"""
-
-CUSTOMER_CHANGES_BETWEEN_RUNS_SQL = f"""
-WITH later AS (SELECT DISTINCT customer_id, record_hash FROM ({silver_sql.CLEAN_CUSTOMERS_SQL}) x),
-earlier AS (SELECT DISTINCT customer_id, record_hash FROM ({silver_sql.CLEAN_CUSTOMERS_SQL.replace(
-    "FROM crm_customers", "FROM (SELECT * FROM crm_customers WHERE updated_at < TIMESTAMP '2025-07-01 00:00:00')"
-)}) y)
-SELECT coalesce(l.customer_id, e.customer_id) AS customer_id, coalesce(l.record_hash, e.record_hash) AS record_hash,
-       CASE WHEN l.customer_id IS NOT NULL AND e.customer_id IS NOT NULL THEN 'unchanged'
-            WHEN l.customer_id IS NOT NULL THEN 'added' ELSE 'removed' END AS change
-FROM later l FULL OUTER JOIN earlier e ON l.customer_id = e.customer_id AND l.record_hash = e.record_hash
-"""

@@ -7,11 +7,9 @@ join's build side unique per key. Spark's adaptive execution picks a
 broadcast only when that side's measured size is under the broadcast
 threshold.
 
-One customer may hold a large share of all orders. Adaptive skew splitting
-only applies when both join inputs are fresh shuffles, which a pre-aggregated
-customer side is not, so order joins spread hot keys themselves
-(``skew_join``): keys with more rows than one task should take are salted on
-the order side and their few customer rows repeated per salt.
+One customer may hold a large share of all orders. Order joins are written so
+that Spark's adaptive execution can split such a customer's rows over several
+tasks (``skew_join``).
 """
 
 from __future__ import annotations
@@ -65,78 +63,20 @@ def join_customer_orders(customers: DataFrame, order_totals: DataFrame, key: str
     return skew_join(customers, order_totals, key, "left")
 
 
-# Rows of one key that a single join task should handle; keys with more rows
-# are spread over several tasks. Override per session with the setting below.
-ROWS_PER_TASK = 1_000_000
-ROWS_PER_TASK_SETTING = "patronage.skew.rowsPerTask"
-SALT = "_salt"
+# A join column that is 0 in every row; see ``skew_join``.
+SPREAD = "_spread"
 
 
-# Inputs estimated below this many bytes fit one task even if a single key
-# held every row, so their joins skip hot-key detection.
-MIN_INPUT_BYTES = 64 * 1024 * 1024
-MIN_INPUT_BYTES_SETTING = "patronage.skew.minInputBytes"
+def skew_join(big: DataFrame, small: DataFrame, key: str = KEY, how: str = "inner") -> DataFrame:
+    """Join big to small on key, so that adaptive execution can split a hot key of big.
 
-
-def rows_per_task(spark) -> int:
-    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK)))
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of df (file sizes for scans, an upper bound through filters)."""
-    try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    except AttributeError:
-        return MIN_INPUT_BYTES * 2**20
-
-
-def hot_keys(big: DataFrame, key: str, per_task: int) -> DataFrame:
-    """Keys holding more than per_task rows, with the number of tasks to spread each over.
-
-    Counting is a partial aggregation over the key column alone. The result has
-    at most (rows of big) / per_task rows, which bounds what is broadcast.
+    It splits a partition only if both sides were shuffled for this very join,
+    which a side already grouped by the key is not. The second join column,
+    always 0, makes such a side take part in a shuffle of its own. Rows with a
+    NULL key in a left join are split like those of any other hot key.
     """
-    counts = big.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    return counts.where(F.col("_rows") > per_task).select(
-        key, F.ceil(F.col("_rows") / F.lit(per_task)).cast("int").alias("_salts")
-    )
 
+    def spread(df: DataFrame) -> DataFrame:
+        return df.withColumn(SPREAD, F.pmod(F.xxhash64(key), F.lit(1)))
 
-def skew_join(
-    big: DataFrame,
-    small: DataFrame,
-    key: str = KEY,
-    how: str = "inner",
-    per_task: int | None = None,
-    min_input_bytes: int | None = None,
-) -> DataFrame:
-    """Join big to small on key, spreading each hot key of big over several tasks.
-
-    A row of big with a hot key gets a salt from a hash of its own values
-    (deterministic, so a retried task makes the same choice); the rows of small
-    with that key are repeated once per salt. Every big row still meets every
-    small row of its key exactly once, so inner and left joins keep their
-    results. Other keys take salt 0 and join as usual.
-
-    A streaming big side joins plainly: each micro-batch is bounded by the
-    trigger size, and a running key count would need streaming state. So does
-    a big side whose estimated size is under ``min_input_bytes``: one task can
-    take all of it, whatever its keys.
-    """
-    if big.isStreaming:
-        return big.join(small, key, how)
-    spark = big.sparkSession
-    if min_input_bytes is None:
-        min_input_bytes = int(spark.conf.get(MIN_INPUT_BYTES_SETTING, str(MIN_INPUT_BYTES)))
-    if estimated_bytes(big) < min_input_bytes:
-        return big.join(small, key, how)
-    per_task = per_task or rows_per_task(spark)
-    hot = F.broadcast(hot_keys(big, key, per_task))
-    salts = F.coalesce(F.col("_salts"), F.lit(1))
-    big_salted = big.join(hot, key, "left").withColumn(
-        SALT, F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), salts.cast("bigint")).cast("int")
-    ).drop("_salts")
-    small_salted = small.join(hot, key, "left").withColumn(
-        SALT, F.explode(F.sequence(F.lit(0), salts - 1))
-    ).drop("_salts")
-    return big_salted.join(small_salted, [key, SALT], how).drop(SALT)
+    return spread(big).join(spread(small), [key, SPREAD], how).drop(SPREAD)

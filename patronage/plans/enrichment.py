@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.operators.joins import customer_row_counts, skew_join
@@ -11,6 +11,24 @@ from patronage.plans.quality import latest_rows
 OPEN_STATUSES = ("open", "pending")
 ALL_SEGMENTS = "all"
 
+# Campaigns target countries by code. These stored spellings, which cleaning leaves as they are, mean the same.
+TARGET_CODES = {
+    "GB": "UK",
+    "BRASIL": "BR",
+    "SPAIN": "ES",
+    "ESPAÑA": "ES",
+    "MEXICO": "MX",
+    "MÉXICO": "MX",
+    "NETHERLANDS": "NL",
+    "NEDERLAND": "NL",
+}
+
+
+def target_code(country: Column) -> Column:
+    """The code that campaigns use for a stored country."""
+    codes = F.create_map(*(F.lit(x) for pair in TARGET_CODES.items() for x in pair))
+    return F.coalesce(F.try_element_at(codes, country), country)
+
 
 def current_tickets(tickets: DataFrame) -> DataFrame:
     """One row per ticket_id: its closing version if it has one, else its only version.
@@ -58,12 +76,14 @@ def tickets_per_customer(tickets: DataFrame, customers: DataFrame) -> DataFrame:
 def campaign_audience(campaigns: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per campaign: the profiles whose country and segment its target names, and their spend.
 
+    ``profiles`` should hold one row per customer, so that none counts twice.
+
     Profiles are first reduced to one row per (country, segment), so the
     campaigns' target pairs join a table bounded by the number of country
     codes times three segments. A target segment of 'all' takes every segment.
     """
     spend_type = "decimal(38,2)"
-    summary = profiles.groupBy("country", "customer_segment").agg(
+    summary = profiles.groupBy(target_code(F.col("country")).alias("country"), "customer_segment").agg(
         F.count(F.lit(1)).alias("profiles"), F.sum("total_spend").alias("spend")
     )
     unique = campaigns.where(F.col("campaign_id").isNotNull()).groupBy("campaign_id").agg(
@@ -74,7 +94,7 @@ def campaign_audience(campaigns: DataFrame, profiles: DataFrame) -> DataFrame:
         F.col("_c.account").alias("account"),
         F.col("_c.status").alias("status"),
         F.col("_c.target.segment").alias("segment"),
-        F.explode_outer(F.array_distinct(F.col("_c.target.countries"))).alias("country"),
+        F.explode_outer(F.array_distinct(F.transform("_c.target.countries", target_code))).alias("country"),
     )
     segment_matches = (F.col("segment") == ALL_SEGMENTS) | (F.col("segment") == F.col("customer_segment"))
     matched = targets.join(summary, "country", "left").withColumn(

@@ -8,11 +8,16 @@ while the files are written, never by a second pass over the data.
 from __future__ import annotations
 
 import logging
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.sources import fs
+
 log = logging.getLogger("patronage")
 
 
@@ -47,8 +52,32 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)}{where}")
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new folder to write to, which takes the place of ``path`` once the block ends well.
+
+    Until then, and if writing fails, the old folder stays as it is. Afterwards
+    it is found under _replaced beside the new one, until the zone's retention
+    clears it.
+    """
+    root, name = path.rstrip("/").rsplit("/", 1)
+    run = uuid.uuid4().hex[:12]
+    new = f"{root}/_writing/{name}-{run}"
+    yield new
+    if fs.exists(spark, path):
+        fs.move(spark, path, f"{root}/_replaced/{name}-{run}")
+    fs.move(spark, new, path)
+    spark.catalog.refreshByPath(path)
+
+
 def write_counted(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite", partition_by=None) -> int:
-    """Write df to path and return the number of rows written, in one action."""
+    """Write df to path and return the number of rows written, in one action.
+
+    An overwrite replaces the old folder only after it has succeeded.
+    """
+    if mode == "overwrite":
+        with replacing(df.sparkSession, path) as new:
+            return write_counted(df, new, fmt, "errorifexists", partition_by)
     obs = Observation()
     writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).format(fmt)
     if partition_by:
@@ -58,11 +87,7 @@ def write_counted(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "o
 
 
 def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet") -> int:
-    """Replace the folder at path with df's rows; the catalog is not touched.
-
-    An overwrite first clears the folder, so rerunning after a stopped write
-    leaves only the new run's files.
-    """
+    """Replace the folder at path with df's rows; the catalog is not touched."""
     return write_counted(df, path, fmt, "overwrite")
 
 

@@ -47,3 +47,12 @@ def delete(spark: SparkSession, path: str) -> bool:
     """Delete a folder this library created in the same run."""
     fs, p = _fs(spark, path)
     return bool(fs.delete(p, True))
+
+
+def move(spark: SparkSession, path: str, to: str) -> None:
+    """Move a folder to a new place on the same store, whose parent is made if need be."""
+    fs, source = _fs(spark, path)
+    target = _fs(spark, to)[1]
+    fs.mkdirs(target.getParent())
+    if fs.exists(target) or not fs.rename(source, target):
+        raise OSError(f"could not move {path} to {to}")

@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from patronage.sources import fs
 
-BOOKMARK_DIR = "_bookmark"
-
 
 def changed_since(df: DataFrame, bookmark: dt.datetime | None, column: str = "updated_at") -> DataFrame:
     """Rows changed after the bookmark; every row when there is none yet.
@@ -23,37 +21,26 @@ def changed_since(df: DataFrame, bookmark: dt.datetime | None, column: str = "up
     return df.where(F.col(column) > lit)
 
 
-def read_bookmark(spark: SparkSession, target: str) -> dt.datetime | None:
-    path = f"{target.rstrip('/')}/{BOOKMARK_DIR}"
-    if not fs.exists(spark, path):
-        return None
-    rows = spark.read.schema("bookmark string").json(path).collect()
-    values = [r.bookmark for r in rows if r.bookmark]
-    return dt.datetime.fromisoformat(max(values)) if values else None
-
+def read_bookmark(spark: SparkSession, target: str, column: str = "updated_at") -> dt.datetime | None:
+    """The greatest change time in the target, which is where the next run goes on; None for a first run.
 
-def write_bookmark(spark: SparkSession, target: str, bookmark: dt.datetime | None) -> None:
-    text = bookmark.isoformat(sep=" ") if bookmark is not None else None
-    path = f"{target.rstrip('/')}/{BOOKMARK_DIR}"
-    spark.createDataFrame([(text,)], "bookmark string").coalesce(1).write.mode("overwrite").json(path)
+    The rows themselves are the bookmark. A run that is stopped before its rows
+    are committed leaves both as they were, and one stopped later leaves both
+    moved on.
+    """
+    if not fs.has_data_files(spark, target):
+        return None
+    return spark.read.parquet(target).agg(F.max(column)).first()[0]
 
 
 def append_changes(
     df: DataFrame, target: str, bookmark: dt.datetime | None, column: str = "updated_at"
 ) -> tuple[int, dt.datetime | None]:
-    """Append rows changed since the bookmark to the target folder.
-
-    The new bookmark (the greatest change time taken, or the old one when
-    nothing is taken) is observed during the write and stored only after the
-    write has succeeded, so a failed run is simply repeated.
-    """
-    spark = df.sparkSession
+    """Append rows changed since the bookmark to the target; how many, and the bookmark after them."""
     obs = Observation()
     taken = changed_since(df, bookmark, column)
     taken.observe(obs, F.count(F.lit(1)).alias("rows"), F.max(column).alias("latest")).write.mode(
         "append"
     ).parquet(target)
     rows, latest = int(obs.get["rows"]), obs.get["latest"]
-    new_bookmark = latest if latest is not None and (bookmark is None or latest > bookmark) else bookmark
-    write_bookmark(spark, target, new_bookmark)
-    return rows, new_bookmark
+    return rows, latest if latest is not None and (bookmark is None or latest > bookmark) else bookmark

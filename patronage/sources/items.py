@@ -13,16 +13,17 @@ import json
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
-from patronage.sources.catalog import log_preview
+from patronage.sources.catalog import log_preview, replacing
 from patronage.sources.files import new_work_dir
 
 log = logging.getLogger("patronage")
 
-CORRUPT = "_corrupt_record"
+# What JSON allows around a value.
+JSON_SPACE = " \t\r\n"
 
 
 def item_scan(spark: SparkSession, path: str, fmt: str = "text", column: str = "item", **options) -> DataFrame:
@@ -33,9 +34,23 @@ def item_scan(spark: SparkSession, path: str, fmt: str = "text", column: str = "
     return df.select(column)
 
 
+def is_blank(line: Column) -> Column:
+    return F.coalesce(F.trim(line, F.lit(JSON_SPACE)) == "", F.lit(True))
+
+
+def is_object(line: Column) -> Column:
+    """Whether the line is one JSON object and nothing else.
+
+    Put between brackets, it must read as a list of one element; text after the
+    object would spoil the list.
+    """
+    alone = F.size(F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<string>")) == 1
+    return F.coalesce(F.ltrim(line, F.lit(JSON_SPACE)).startswith("{") & alone, F.lit(False))
+
+
 def object_lines(items: DataFrame, column: str = "item") -> DataFrame:
-    """Lines that may hold a JSON object; blank lines and other JSON values are not items."""
-    return items.where(F.ltrim(F.col(column)).startswith("{"))
+    """Lines that hold a JSON object; blank lines and other JSON values are not items."""
+    return items.where(is_object(F.col(column)))
 
 
 def apply_hints(schema: StructType, hints: dict[str, str] | None) -> StructType:
@@ -87,12 +102,13 @@ def infer_from_export(texts: DataFrame) -> StructType:
 
 
 def parse_items(items: DataFrame, schema: StructType, column: str = "item") -> DataFrame:
-    """Each line parsed with the schema, plus whether it is a well-formed object (``_ok``)."""
-    with_corrupt = StructType(list(schema.fields) + [StructField(CORRUPT, StringType())])
-    parsed = F.from_json(F.col(column), with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    """Each line parsed with the schema, plus whether it is a well-formed object (``_ok``).
+
+    An attribute that does not fit its column's type is NULL; the item stays.
+    """
     line = F.col(column)
-    blank = F.coalesce(F.trim(line) == "", F.lit(True))
-    ok = ~blank & F.ltrim(line).startswith("{") & parsed[CORRUPT].isNull()
+    parsed = F.from_json(line, schema)
+    blank, ok = is_blank(line), is_object(line)
     return items.select(
         line.alias("_line"),
         blank.alias("_blank"),
@@ -147,7 +163,8 @@ def snapshot_items(
         F.count_if(~F.col("_ok") & ~F.col("_blank")).alias("bad"),
     )
     path = f"{root.rstrip('/')}/{collection}"
-    counted.where("_ok").select(*[f.name for f in schema.fields]).write.mode("overwrite").parquet(path)
+    with replacing(items.sparkSession, path) as new:
+        counted.where("_ok").select(*[f.name for f in schema.fields]).write.parquet(new)
     metrics = obs.get
     log.info("items %s: %d rows, %d bad lines at %s", collection, metrics["rows"], metrics["bad"], path)
     log_preview(items.sparkSession.read.parquet(path), collection, preview_rows)

@@ -1,5 +1,7 @@
 """Plan shape: pushed filters, pruned scans, no Python evaluation, no cartesian products."""
 
+import re
+
 from compare import data_dir
 from patronage.jobs import gold, reports, silver
 
@@ -35,21 +37,12 @@ def test_no_python_or_cartesian_work(spark):
             assert bad not in plan
 
 
-def test_hot_customers_are_spread_over_salts(spark):
-    folder = data_dir("sf0.01")
-    spark.conf.set("patronage.skew.rowsPerTask", "1000")
-    spark.conf.set("patronage.skew.minInputBytes", "0")
+def test_both_sides_of_order_joins_are_shuffled_for_the_join(spark):
+    """Which is what adaptive execution needs to split a hot customer, at every size."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        df = silver.valid_orders(spark, folder)
-        plan = physical(df)
-        assert "xxhash64" in plan and "_salt" in plan
-        hot = df.groupBy("customer_id").count().orderBy("count", ascending=False).first()
-        assert hot["count"] > 1000
+        plan = physical(silver.valid_orders(spark, data_dir("sf0.01")))
+        assert len(re.findall(r"hashpartitioning\(customer_id#\d+L?, _spread#\d+L?", plan)) == 2
     finally:
-        spark.conf.unset("patronage.skew.rowsPerTask")
-        spark.conf.unset("patronage.skew.minInputBytes")
-
-
-def test_small_inputs_skip_hot_key_detection(spark):
-    plan = physical(silver.valid_orders(spark, data_dir("sf0.01")))
-    assert "_salt" not in plan
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

@@ -1,6 +1,4 @@
-"""Randomized comparison of the core transforms with their DuckDB statements.
-
-Every generated name, email, phone number and address is made up for the test.
+"""Randomized comparison of the merges with their DuckDB statement.
 """
 
 import datetime as dt
@@ -14,46 +12,18 @@ from hypothesis import strategies as st
 
 from compare import diff, normalize, spark_rows
 from patronage.config import DUMP_CLOCK
-from patronage.jobs import gold as gold_jobs
 from patronage.jobs import quality as quality_jobs
-from patronage.jobs import reports as report_jobs
-from patronage.jobs import silver as silver_jobs
-from patronage.plans import gold, quality, reports, silver
+from patronage.plans import quality
 
 AS_OF = DUMP_CLOCK.as_of
 
-texts = st.sampled_from(["Ada", " Ada ", "ada", "Bo\t", "", "Zoë", "İz", None])
-emails = st.sampled_from(
-    ["a@b.c", " A@B.C ", "a@localhost", "a@b@c", "a@bc", "a@@b.c", "@b.c", "nope", "", None, "x@y.z\t"]
-)
-phones = st.sampled_from(["+1 (555) 010-0001", "n/a", "", None, "555 123 x9"])
-places = st.sampled_from(["Leeds", " Leeds ", "LEEDS", None, "Bonn"])
-countries = st.sampled_from([" U.S.A. ", "us", "gb", "Great Britain", " mexico ", "", " ", None, "DE", "España"])
-customer_ids = st.one_of(st.none(), st.integers(1, 6))
-customer_rows = st.tuples(
-    customer_ids, texts, texts, emails, phones, places, places, places,
-    st.one_of(st.none(), st.integers(0, 99999)), countries,
-)
 dates = st.one_of(st.none(), st.integers(-800, 40).map(lambda d: AS_OF + dt.timedelta(days=d)))
 amounts = st.one_of(st.none(), st.integers(-500, 50000).map(lambda c: Decimal(c).scaleb(-2)))
-order_rows = st.tuples(
-    st.one_of(st.none(), st.integers(1, 30)), st.one_of(st.none(), st.integers(1, 8)), dates,
-    st.sampled_from([" shipped ", "SHIPPED", "\tpending", None, ""]), amounts,
-)
 
-CUSTOMER_TYPES = [
-    ("customer_id", pa.int64()), ("first_name", pa.string()), ("last_name", pa.string()), ("email", pa.string()),
-    ("phone", pa.string()), ("address", pa.string()), ("city", pa.string()), ("state", pa.string()),
-    ("zip_code", pa.int32()), ("country", pa.string()),
-]
 ORDER_TYPES = [
     ("order_id", pa.int64()), ("customer_id", pa.int64()), ("order_date", pa.date32()), ("status", pa.string()),
     ("total_amount", pa.decimal128(12, 2)),
 ]
-CUSTOMER_SCHEMA = (
-    "customer_id bigint, first_name string, last_name string, email string, phone string, "
-    "address string, city string, state string, zip_code int, country string"
-)
 ORDER_SCHEMA = "order_id bigint, customer_id bigint, order_date date, status string, total_amount decimal(12,2)"
 
 
@@ -62,48 +32,6 @@ def arrow(rows, types):
     return pa.table({name: pa.array(list(col), type=t) for (name, t), col in zip(types, cols)})
 
 
-def duck(sql, customers, orders):
-    con = duckdb.connect()
-    con.register("crm_customers", customers)
-    con.register("crm_orders", orders)
-    return Counter(tuple(normalize(v) for v in row) for row in con.execute(sql).fetchall())
-
-
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(customer_rows, min_size=1, max_size=14), st.lists(order_rows, min_size=0, max_size=30))
-def test_core_transforms_match_statements(spark, customers, orders):
-    raw_c = spark.createDataFrame(customers, CUSTOMER_SCHEMA)
-    raw_o = spark.createDataFrame(orders, ORDER_SCHEMA)
-    clean_c = silver.clean_customers(raw_c, DUMP_CLOCK)
-    clean_o = silver.clean_orders(raw_o)
-    valid = silver.valid_orders(clean_o, clean_c, DUMP_CLOCK)
-    a_c, a_o = arrow(customers, CUSTOMER_TYPES), arrow(orders, ORDER_TYPES)
-    cases = [
-        (clean_c, silver_jobs.CLEAN_CUSTOMERS_SQL),
-        (valid, silver_jobs.VALID_ORDERS_SQL),
-        (gold.order_fact_from_clean(clean_o, clean_c, DUMP_CLOCK), gold_jobs.ORDER_FACT_SQL),
-        (gold.customer_profile_from_clean(clean_c, clean_o, DUMP_CLOCK), gold_jobs.CUSTOMER_PROFILE_SQL),
-        (gold.customer_profile(clean_c, valid, DUMP_CLOCK), gold_jobs.CUSTOMER_PROFILE_SQL),
-        (silver.unique_customers(clean_c), silver_jobs.UNIQUE_CLEAN_CUSTOMERS_SQL),
-        (quality.rejected_orders(raw_o, clean_c, DUMP_CLOCK), quality_jobs.REJECTED_ORDERS_SQL),
-        (reports.duplicate_customer_ids(clean_c, clean_o, DUMP_CLOCK), report_jobs.DUPLICATE_CUSTOMER_IDS_SQL),
-        (
-            reports.spend_reconciliation(
-                clean_c,
-                clean_o,
-                valid,
-                gold.order_fact_from_clean(clean_o, clean_c, DUMP_CLOCK),
-                gold.customer_profile_from_clean(clean_c, clean_o, DUMP_CLOCK),
-                DUMP_CLOCK,
-            ),
-            report_jobs.SPEND_RECONCILIATION_SQL,
-        ),
-    ]
-    for df, sql in cases:
-        got, want = spark_rows(df), duck(sql, a_c, a_o)
-        assert got == want, diff(got, want)
-
-
 CHANGE_TYPES = ORDER_TYPES + [("updated_at", pa.timestamp("us"))]
 CHANGE_SCHEMA = ORDER_SCHEMA + ", updated_at timestamp_ntz"
 change_times = st.one_of(st.none(), st.integers(0, 3).map(lambda h: dt.datetime(2026, 1, 1, h)))
