@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.jobs import raw
 from patronage.plans import silver
-from patronage.sources import incremental, items, relational
+from patronage.sources import incremental, items, ranges, relational
 from patronage.sources.catalog import publish_table as publish
 from patronage.sources.catalog import read_table
 from patronage.sources.files import new_work_dir, source_table
@@ -62,6 +62,17 @@ def snapshot_source_table(
     return spark.read.parquet(snap.path)
 
 
+def parallel_source_snapshot(
+    spark: SparkSession, source_dir: str, root: str | None = None, key: str = "order_id", most: int = 16
+) -> DataFrame:
+    """Copy the orders into bronze in up to ``most`` ranges of their id, each read on its own; list the ranges."""
+    root = root or new_work_dir(spark, "bronze")
+    orders = dump_reader(spark, source_dir)("OrderService", "orders")
+    planned = ranges.plan_ranges(orders, key, most)
+    ranges.snapshot_ranges(orders.where, planned, key, f"{root.rstrip('/')}/OrderService/orders")
+    return ranges.ranges_frame(spark, planned)
+
+
 def ingest_relational_sources(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Snapshot every listed table of the three service databases, then commit the run."""
     root = root or new_work_dir(spark, "bronze")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from patronage.config import DUMP_CLOCK, RunClock
 from patronage.jobs import gold as gold_jobs
 from patronage.jobs import raw
-from patronage.jobs import silver as silver_sql
 from patronage.plans import gold, reports, silver
 
 
@@ -37,7 +36,7 @@ def duplicate_customer_ids(spark: SparkSession, source_dir: str, clock: RunClock
 
 def monthly_order_totals(spark: SparkSession, source_dir: str, clock: RunClock = DUMP_CLOCK) -> DataFrame:
     """Silver order rows, orders, customers and spend per month of order date."""
-    return reports.monthly_order_totals(silver_sql.valid_orders(spark, source_dir, clock))
+    return reports.monthly_order_totals(*gold_jobs.silver_inputs(spark, source_dir, clock), clock)
 
 
 def status_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -48,10 +47,8 @@ def status_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def spend_reconciliation(spark: SparkSession, source_dir: str, clock: RunClock = DUMP_CLOCK) -> DataFrame:
     """Each customer's spend across base orders, silver orders, order fact and profiles."""
     customers, clean = gold_jobs.silver_inputs(spark, source_dir, clock)
-    silver_orders = silver.valid_orders(clean, customers, clock)
-    fact = gold.order_fact_from_clean(clean, customers, clock)
     profiles = gold.customer_profile_from_clean(customers, clean, clock)
-    return reports.spend_reconciliation(customers, clean, silver_orders, fact, profiles, clock)
+    return reports.spend_reconciliation(customers, clean, profiles, clock)
 
 
 def monthly_segment_history(

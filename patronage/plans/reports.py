@@ -83,17 +83,20 @@ def duplicate_customer_ids(customers: DataFrame, clean: DataFrame, clock: RunClo
     )
 
 
-def monthly_order_totals(orders: DataFrame) -> DataFrame:
-    """Rows, distinct orders and customers, and spend per calendar month of order_date."""
-    spend = _sum_type(orders, "total_amount")
+def monthly_order_totals(customers: DataFrame, clean: DataFrame, clock: RunClock) -> DataFrame:
+    """Silver rows, distinct orders and customers, and spend per calendar month of order_date.
+
+    An order has one silver row for each clean row of its customer. These are
+    counted, not made: each order meets the number of them once.
+    """
+    orders = skew_join(qualifying_orders(clean, clock), customer_row_counts(customers), "customer_id")
     return (
-        orders.withColumn("order_month", F.trunc("order_date", "month"))
-        .groupBy("order_month")
+        orders.groupBy(F.trunc("order_date", "month").alias("order_month"))
         .agg(
-            F.count(F.lit(1)).alias("order_rows"),
+            F.sum(COPIES).alias("order_rows"),
             F.count_distinct("order_id").alias("orders"),
             F.count_distinct("customer_id").alias("customers"),
-            F.sum("total_amount").cast(spend).alias("total_spend"),
+            F.sum(F.col("total_amount") * F.col(COPIES)).cast(_sum_type(clean, "total_amount")).alias("total_spend"),
         )
     )
 
@@ -107,32 +110,25 @@ def status_summary(clean: DataFrame) -> DataFrame:
     )
 
 
-def spend_reconciliation(
-    customers: DataFrame, clean: DataFrame, silver_orders: DataFrame, fact: DataFrame, profiles: DataFrame, clock: RunClock
-) -> DataFrame:
-    """Each clean customer id's spend in base orders, silver orders, the fact table and profiles."""
-    amount = _sum_type(clean, "total_amount")
-    profile_spend = _sum_type(profiles, "total_spend")
-
-    def per_id(df: DataFrame, column: str, name: str) -> DataFrame:
-        return df.groupBy("customer_id").agg(F.sum(column).alias(name))
-
-    base = per_id(qualifying_orders(clean, clock), "total_amount", "base_spend")
-    out = customer_row_counts(customers).withColumnRenamed(COPIES, "silver_rows")
-    for part in (
-        base,
-        per_id(silver_orders, "total_amount", "silver_spend"),
-        per_id(fact, "total_amount", "fact_spend"),
-        per_id(profiles, "total_spend", "profile_spend"),
-    ):
-        out = out.join(part, "customer_id", "left")
-    return out.select(
+def spend_reconciliation(customers: DataFrame, clean: DataFrame, profiles: DataFrame, clock: RunClock) -> DataFrame:
+    """Each clean customer id's spend in base orders, silver orders, the fact table and profiles.
+
+    Orders are summed once per customer. A customer with n clean rows has n
+    silver rows for each order and n fact rows for each of those, so these two
+    sums follow from the first; the profiles' spend is read from the profiles.
+    """
+    amount, profile_amount = _sum_type(clean, "total_amount"), _sum_type(profiles, "total_spend")
+    base = qualifying_orders(clean, clock).groupBy("customer_id").agg(F.sum("total_amount").alias("base"))
+    profile = profiles.groupBy("customer_id").agg(F.sum("total_spend").alias("profile"))
+    counts = customer_row_counts(customers).withColumnRenamed(COPIES, "silver_rows")
+    n = F.col("silver_rows")
+    return counts.join(base, "customer_id", "left").join(profile, "customer_id", "left").select(
         "customer_id",
         "silver_rows",
-        zero_if_null("base_spend").cast(amount).alias("base_spend"),
-        zero_if_null("silver_spend").cast(amount).alias("silver_spend"),
-        zero_if_null("fact_spend").cast(amount).alias("fact_spend"),
-        zero_if_null("profile_spend").cast(profile_spend).alias("profile_spend"),
+        zero_if_null("base").cast(amount).alias("base_spend"),
+        zero_if_null(F.col("base") * n).cast(amount).alias("silver_spend"),
+        zero_if_null(F.col("base") * (n * n)).cast(amount).alias("fact_spend"),
+        zero_if_null("profile").cast(profile_amount).alias("profile_spend"),
     )
 
 

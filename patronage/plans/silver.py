@@ -10,6 +10,8 @@ from plans that need just the keys.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,8 +54,10 @@ CUSTOMER_COLUMNS = [
 ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "status", "total_amount"]
 
 
-def cleaned_customer_values(raw: DataFrame, rules: CleaningRules | None = None) -> DataFrame:
-    """Valid raw customers with their ten cleaned values, before deduplication."""
+def cleaned_customer_values(
+    raw: DataFrame, rules: CleaningRules | None = None, carried: Sequence[str] = ()
+) -> DataFrame:
+    """Valid raw customers with their ten cleaned values, before deduplication, and the ``carried`` columns as they are."""
     rules = rules or CleaningRules()
     valid = filter_valid_email(require_keys(raw, ["customer_id"]), "email", rules.email_pattern)
     return valid.select(
@@ -67,6 +71,7 @@ def cleaned_customer_values(raw: DataFrame, rules: CleaningRules | None = None)
         trim_text("state").alias("state"),
         as_text("zip_code").alias("zip_code"),
         standardize_country("country", rules.country_aliases).alias("country"),
+        *carried,
     )
 
 

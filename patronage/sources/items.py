@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from patronage.sources.catalog import log_preview, replacing
 from patronage.sources.files import new_work_dir
@@ -101,19 +101,35 @@ def infer_from_export(texts: DataFrame) -> StructType:
     return spark.read.option("mode", "DROPMALFORMED").json(path).schema
 
 
+# Whatever comes before the next number, strings taken whole, and that number.
+NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+JSON_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+
+
 def parse_items(items: DataFrame, schema: StructType, column: str = "item") -> DataFrame:
     """Each line parsed with the schema, plus whether it is a well-formed object (``_ok``).
 
-    An attribute that does not fit its column's type is NULL; the item stays.
+    An attribute that does not fit its column's type is NULL; the item stays. A
+    number in a string column keeps its text: as parsing would respell it
+    (18159.70 as 18159.7), it is taken from the line with all numbers quoted.
     """
     line = F.col(column)
     parsed = F.from_json(line, schema)
     blank, ok = is_blank(line), is_object(line)
+    texts = StructType([f for f in schema.fields if isinstance(f.dataType, StringType)])
+    quoted = F.from_json(F.regexp_replace(line, NEXT_NUMBER, '$1"$2"'), texts) if texts.fields else None
+
+    def value(field: StructField) -> Column:
+        if field not in texts.fields:
+            return parsed[field.name]
+        text = quoted[field.name]
+        return F.when(text.rlike(JSON_NUMBER), text).otherwise(parsed[field.name])
+
     return items.select(
         line.alias("_line"),
         blank.alias("_blank"),
         ok.alias("_ok"),
-        *[parsed[f.name].alias(f.name) for f in schema.fields],
+        *[value(f).alias(f.name) for f in schema.fields],
     )
 
 

@@ -1,9 +1,11 @@
 """Tables that are replaced, appended to, crawled and streamed; all rows are made up for the test."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from compare import data_dir, spark_rows
 from patronage.config import Environment, RunClock
@@ -77,3 +79,15 @@ def test_environments_and_clock(spark):
         assert abs(ahead - dt.timedelta(hours=14)) < dt.timedelta(minutes=2)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_numbers_in_text_columns_keep_their_spelling(spark):
+    texts = ["18159.70", "12345678.5", "1e3", "-0.10", "7"]
+    # Made up: the notes hold digits, quotes and backslashes that are no numbers of their own.
+    lines = ['{"note":"a \\"1.50\\" \\\\","budget":%s,"n":2.50,"tags":["3.10"]}' % t for t in texts]
+    lines += ['{"budget":"18159.70"}', '{"budget":null}', '{"budget":{"a":1.50}}', '{"budget":"%s 4.50"}' % ("x" * 100_000)]
+    schema = StructType.fromDDL("budget string, note string, n double, tags array<string>")
+    rows = items.items_to_table(spark.createDataFrame([(x,) for x in lines], "item string"), schema).collect()
+    assert [r.budget for r in rows[:7]] == [*texts, "18159.70", None]
+    assert json.loads(rows[7].budget) == {"a": 1.5} and len(rows[8].budget) == 100_005
+    assert {(r.note, r.n, *r.tags) for r in rows[:5]} == {('a "1.50" \\', 2.5, "3.10")}
