@@ -9,9 +9,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.llm.components import connected_components
 from patronage.llm.graph_search import NONE, SmallWorld
-from patronage.llm.tables import stored, with_small
+from patronage.llm.tables import with_small
+from patronage.operators.components import connected_components
+from patronage.sources.files import stored
 
 AUDITED = 256
 BATCH = 1024

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.llm.tables import stored, text_hash, with_small
+from patronage.llm.tables import text_hash, with_small
+from patronage.sources.files import stored
 
 
 def _half_keys(line: Column) -> Column:

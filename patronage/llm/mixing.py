@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.llm.tables import WORD, stored, with_small
+from patronage.llm.tables import WORD, with_small
+from patronage.sources.files import stored
 
 
 def word_count(text: Column) -> Column:

@@ -14,7 +14,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.llm.tables import stored, text_hash, with_small
+from patronage.llm.tables import text_hash, with_small
+from patronage.sources.files import stored
 
 KINDS = ("email", "ip", "card", "phone")
 REVEALING = "term"

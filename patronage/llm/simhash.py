@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from patronage.llm.components import connected_components
-from patronage.llm.tables import stored, text_hash
+from patronage.llm.tables import text_hash
+from patronage.operators.components import connected_components
+from patronage.sources.files import stored
 
 BITS = 64
 

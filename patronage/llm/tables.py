@@ -1,12 +1,10 @@
-"""Helpers shared by the text operators: stored results, small-side joins, word and row keys."""
+"""Helpers shared by the text operators: small-side joins, word and row keys."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.sources.files import new_work_dir
-
 # A word is a run of anything but the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -14,18 +12,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 BROADCAST_BYTES = 16 << 20
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once into the shared folder and read it from there.
-
-    What follows neither recomputes it nor depends on the executors that made
-    it. The files stay until the shared folder is cleared, since the returned
-    table is read lazily.
-    """
-    path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def text_hash(text: Column) -> Column:
     """With the id, tells rows apart that share an id but not a text."""
     return F.xxhash64(text)
