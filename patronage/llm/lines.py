@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from patronage.llm.tables import text_hash, with_small
 from patronage.sources.files import stored
 
+LETTER = r"\p{L}"
+
 
 def _half_keys(line: Column) -> Column:
     """Hashed halves, of which two lines one edit apart share at least one.
@@ -82,21 +84,32 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_
 
     An edit inserts, deletes or replaces one character. Lines end at line
     feeds. The earliest line, by document id and place, stays; a line goes if
-    any earlier one in the table is equal or one edit apart. Lines with fewer
-    than ``min_chars`` characters besides outer spaces stay: blank lines, list
-    marks and brackets repeat in sound texts.
+    any earlier one in the table is equal, or is one edit apart and both have
+    ``min_chars`` or more characters besides outer spaces: short lines one edit
+    apart often say different things. Shorter lines without a letter always
+    stay: blank lines, list marks and brackets repeat in sound texts.
 
     Every document stays, if need be with an empty text; a null text stays
     null. Null ids come last in the order. Rows that repeat an id and text keep
     the same lines.
     """
-    long = F.length(F.trim("text")) >= min_chars
+
+    def long(line: Column) -> Column:
+        return F.length(F.trim(line)) >= min_chars
+
+    def compared(line: Column) -> Column:
+        return long(line) | line.rlike(LETTER)
+
+    line = F.col("text")
     lines = docs.select(
         F.col(doc_id).alias("id"), text_hash(docs[text]).alias("hash"), F.posexplode(F.split(docs[text], "\n")).alias("i", "text")
-    ).where(long)
+    ).where(compared(line))
     at = F.struct(F.col("id").isNull().alias("last"), "id", "hash", "i")
     firsts = stored(
-        lines.select(at.alias("at"), F.xxhash64("text").alias("x"), F.xxhash64(F.lit(1), "text").alias("y"), _half_keys(F.col("text")).alias("halves"))
+        lines.select(
+            at.alias("at"), F.xxhash64("text").alias("x"), F.xxhash64(F.lit(1), "text").alias("y"),
+            F.when(long(line), _half_keys(line)).alias("halves"),
+        )
         .groupBy("x", "y")
         .agg(F.min("at").alias("at"), F.any_value("halves").alias("halves")),
         "lines",
@@ -118,6 +131,6 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_
     stays = F.zip_with(
         F.split(text, "\n"),
         F.split(F.coalesce("_kept", F.lit("")), ""),
-        lambda line, kept: F.when((F.length(F.trim(line)) < min_chars) | (kept == "1"), line),
+        lambda line, kept: F.when(~compared(line) | (kept == "1"), line),
     )
     return joined.withColumn(text, F.array_join(stays, "\n")).drop("_text_hash", "_id", "_hash", "_kept")

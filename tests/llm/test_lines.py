@@ -23,10 +23,11 @@ def plain(rows, least):
             continue
         kept = []
         for line in text.split("\n"):
-            if len(line.strip(" ")) < least:
+            long = len(line.strip(" ")) >= least
+            if not long and not any(c.isalpha() for c in line):
                 kept.append(line)
                 continue
-            if not any(line == s or one_edit(line, s) for s in seen):
+            if not any(line == s or long and len(s.strip(" ")) >= least and one_edit(line, s) for s in seen):
                 kept.append(line)
             seen.append(line)
         out[doc_id] = "\n".join(kept)
@@ -53,6 +54,11 @@ def test_same_lines_as_brute_force(spark):
     assert {r.doc_id: r.text for r in found.collect()} == expected | {100: None}
 
 
+def test_short_lines_go_only_if_equal(spark):
+    docs = spark.createDataFrame([(1, "By To.\n\n- \nBy To.\nBy Jo.\n- "), (2, "é\nBy To.\n\n7\n7\né")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()} == {1: "By To.\n\n- \nBy Jo.\n- ", 2: "é\n\n7\n7"}
+
+
 def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a line that repeats here"), (1, "a line that repeats here")], "doc_id long, text string")
     assert [r.text for r in drop_repeated_lines(docs).collect()] == ["a line that repeats here"] * 2
