@@ -15,6 +15,7 @@ from patronage.operators.components import connected_components
 from patronage.sources.files import stored
 
 AUDITED = 256
+AUDITED_LINKS = 1000
 BATCH = 1024
 
 
@@ -46,25 +47,41 @@ def _linked(world: SmallWorld, exact: np.ndarray, queries: np.ndarray, least: fl
     return a[sure], b[sure]
 
 
+def _compared(exact: np.ndarray, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs (query, shard row) with a cosine of ``least`` or more, from every comparison."""
+    a, b = np.nonzero(queries @ exact.T >= least - 1e-9)
+    sure = np.einsum("nd,nd->n", queries[a], exact[b]) >= least
+    return a[sure], b[sure]
+
+
 def _search(queries: pd.DataFrame, shard: pd.DataFrame, least: float, recall: float) -> pd.DataFrame:
     """For each query: how many vectors of the shard it links to, and one node of its group there.
 
-    A sample of the queries is compared with the whole shard. While the search
-    finds less than ``recall`` of the sample's links, its beam is doubled.
+    Queries are compared with the whole shard until these hold ``AUDITED_LINKS``
+    links to other vectors, or none is left. While the search finds less than
+    ``recall`` of these links, its beam is doubled; the other queries are
+    searched with the beam that passes.
     """
     world, exact, nodes, copies = pickle.loads(shard.graph.iloc[0])
     vectors = np.vstack(queries.vector.to_numpy()).astype(np.float64)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     own = queries.node.to_numpy()
-    audited = vectors[:AUDITED] @ exact.T >= least
+
+    def others(first: int, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        other = own[first + a] != nodes[b]
+        return first + a[other], b[other]
+
+    found, done, known = [], 0, 0
+    while done < len(own) and known < AUDITED_LINKS:
+        found.append(others(done, *_compared(exact, vectors[done : done + AUDITED], least)))
+        done, known = done + AUDITED, known + len(found[-1][0])
     beam = 32
-    while True:
-        a, b = _linked(world, exact, vectors, least, beam)
-        if np.count_nonzero(a < AUDITED) >= recall * np.count_nonzero(audited) or beam >= len(exact):
+    while done < len(own):
+        if len(others(0, *_linked(world, exact, vectors[:done], least, beam))[0]) >= recall * known or beam >= len(exact):
+            found.append(others(done, *_linked(world, exact, vectors[done:], least, beam)))
             break
         beam *= 2
-    other = own[a] != nodes[b]
-    a, b = a[other], b[other]
+    a, b = (np.concatenate(x) for x in zip(*found))
     links = np.bincount(a, copies[b], len(own)).astype(np.int64)
     names, at = np.unique(np.concatenate([own[a], nodes[b]]), return_inverse=True)
     a, b, root = at[: len(a)], at[len(a) :], np.arange(len(names))
@@ -94,8 +111,9 @@ def near_duplicate_vectors(
 
     Equal vectors are searched as one. Each label is split into shards with a
     small-world graph each; blocks of its vectors query all of its shards. Every
-    link that is returned is checked, and ``recall`` is the part of all links
-    that a block's audit has to find.
+    link that is returned is checked, and ``recall`` is the part of the links in
+    a sample of each block that the search has to find. A block with too few
+    links to judge by is compared with the whole shard.
     """
     v = F.transform(vectors[vector], lambda x: x.cast("double"))
     finite = ~F.exists(v, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists(v, lambda x: x != 0)

@@ -1,10 +1,12 @@
 """Near-duplicate vectors against all pairs, on small made-up vectors."""
 
 import math
+import pickle
 
 import numpy as np
+import pandas as pd
 
-from patronage.llm.embeddings import near_duplicate_vectors
+from patronage.llm.embeddings import _search, near_duplicate_vectors
 from patronage.llm.graph_search import SmallWorld
 
 
@@ -30,6 +32,32 @@ def test_same_links_as_all_pairs(spark):
     assert near_duplicate_vectors(df.limit(0)).count() == 0
 
 
+class SelfOnly:
+    """A graph whose search meets nothing but the query itself."""
+
+    def __init__(self, vectors):
+        self.vectors = vectors
+
+    def search(self, queries, beam):
+        near = np.full((len(queries), beam), -1)
+        near[:, 0] = (queries @ self.vectors.T).argmax(1)
+        return near, np.where(near >= 0, 1.0, -2.0)
+
+
+def links_found(pairs, single):
+    """Links that a blind search returns for vectors of which the last ``pairs`` come with a near copy."""
+    v = np.random.default_rng(1).normal(size=(single + pairs, 24))
+    v = np.concatenate([v, v[single:] + 1e-3])
+    v /= np.linalg.norm(v, axis=1, keepdims=True)
+    nodes = np.arange(len(v))
+    shard = pd.DataFrame({"graph": [pickle.dumps((SelfOnly(v), v, nodes, np.ones(len(v), int)))]})
+    return _search(pd.DataFrame({"node": nodes, "vector": list(v)}), shard, 0.98, 0.99).links.sum()
+
+
+def test_few_links_are_not_missed():
+    assert links_found(pairs=2, single=700) == 4
+
+
 def test_graph_finds_the_nearest():
     rng = np.random.default_rng(4)
     v = rng.normal(size=(3000, 16))
