@@ -60,7 +60,8 @@ def _search(queries: pd.DataFrame, shard: pd.DataFrame, least: float, recall: fl
     Queries are compared with the whole shard until these hold ``AUDITED_LINKS``
     links to other vectors, or none is left. While the search finds less than
     ``recall`` of these links, its beam is doubled; the other queries are
-    searched with the beam that passes.
+    searched with the beam that passes. If none does, as no links of the graph
+    may lead to a node, they are compared with the whole shard as well.
     """
     world, exact, nodes, copies = pickle.loads(shard.graph.iloc[0])
     vectors = np.vstack(queries.vector.to_numpy()).astype(np.float64)
@@ -71,16 +72,16 @@ def _search(queries: pd.DataFrame, shard: pd.DataFrame, least: float, recall: fl
         other = own[first + a] != nodes[b]
         return first + a[other], b[other]
 
-    found, done, known = [], 0, 0
-    while done < len(own) and known < AUDITED_LINKS:
-        found.append(others(done, *_compared(exact, vectors[done : done + AUDITED], least)))
-        done, known = done + AUDITED, known + len(found[-1][0])
-    beam = 32
+    found, done, known, beam = [], 0, 0, 32
     while done < len(own):
-        if len(others(0, *_linked(world, exact, vectors[:done], least, beam))[0]) >= recall * known or beam >= len(exact):
+        if known < AUDITED_LINKS or beam > len(exact):
+            found.append(others(done, *_compared(exact, vectors[done : done + AUDITED], least)))
+            done, known = done + AUDITED, known + len(found[-1][0])
+        elif len(others(0, *_linked(world, exact, vectors[:done], least, beam))[0]) >= recall * known:
             found.append(others(done, *_linked(world, exact, vectors[done:], least, beam)))
             break
-        beam *= 2
+        else:
+            beam *= 2
     a, b = (np.concatenate(x) for x in zip(*found))
     links = np.bincount(a, copies[b], len(own)).astype(np.int64)
     names, at = np.unique(np.concatenate([own[a], nodes[b]]), return_inverse=True)

@@ -58,6 +58,10 @@ def test_few_links_are_not_missed():
     assert links_found(pairs=2, single=700) == 4
 
 
+def test_links_that_no_beam_finds_are_not_missed():
+    assert links_found(pairs=1500, single=0) == 3000
+
+
 def test_graph_finds_the_nearest():
     rng = np.random.default_rng(4)
     v = rng.normal(size=(3000, 16))
