@@ -1,8 +1,8 @@
 """Finding and removing personal data, and words that give away whose data it is.
 
 Patterns find addresses and numbers. A word can reveal them as well: a nickname
-that is always written near one email stands for it. How often words and found
-values occur together in the corpus tells such words from others.
+that always found in texts with one email stands for it. How many texts hold a word
+and a found value together tells such words from others.
 """
 
 from __future__ import annotations
@@ -30,11 +30,12 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 SPANS = pa.list_(
-    pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("value", pa.string()), ("around", pa.string())])
+    pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("value", pa.string())])
 )
+FOUND = pa.struct([("spans", SPANS), ("rest", pa.string())])
 PERSONAL = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 PERSONAL_SQL = "array<struct<kind string, start long, end long>>"
-SPANS_SQL = "array<struct<kind string, start long, end long, value string, around string>>"
+FOUND_SQL = "struct<spans array<struct<kind string, start long, end long, value string>>, rest string>"
 
 
 def _emails(text: str) -> list[tuple[int, int]]:
@@ -70,16 +71,17 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def _find(texts: pa.Array) -> pa.Array:
+    """The spans of each text, and the text without them if it has any."""
     out = []
     for text in texts.to_pylist():
         spans = base_spans(text) if text else []
-        bare = text
-        for _, a, b in spans:
-            bare = bare[:a] + " " * (b - a) + bare[b:]  # a found value is no context for another
-        out.append(
-            [{"kind": k, "start": a, "end": b, "value": text[a:b], "around": bare[max(0, a - 60) : b + 60]} for k, a, b in spans]
-        )
-    return pa.array(out, SPANS)
+        rest, done = [], 0
+        for _, a, b in sorted(spans, key=lambda s: s[1:]):
+            rest.append(text[done:a])
+            done = max(done, b)
+        rest = " ".join([*rest, text[done:]]) if spans else None  # a found value is no context for another
+        out.append({"spans": [{"kind": k, "start": a, "end": b, "value": text[a:b]} for k, a, b in spans], "rest": rest})
+    return pa.array(out, FOUND)
 
 
 def _with_terms(texts: pa.Array, found: pa.Array, terms: pa.Array) -> pa.Array:
@@ -98,23 +100,26 @@ def _with_terms(texts: pa.Array, found: pa.Array, terms: pa.Array) -> pa.Array:
 def revealing_terms(docs: DataFrame, found: DataFrame, least: int, share: float) -> DataFrame:
     """(id, hash, terms): the revealing words of each document that holds any.
 
-    A word is a candidate for a value if it stands near it in ``least`` or more
-    different surroundings, so that copies of one text count once. It reveals
-    the value if it stands near it in at least ``share`` of all documents that
-    hold the word. Both counts cover all documents.
+    A word reveals a value if ``least`` or more different texts hold both, so
+    that copies of one text count once, and at least ``share`` of all documents
+    that hold the word hold the value, wherever in the text the two stand.
     """
-    spans = found.select("id", "hash", "n", F.explode("spans").alias("s"))
-    words = F.explode(F.array_distinct(F.split("s.around", NO_TERM))).alias("term")
-    near = stored(spans.select("id", "hash", "n", "s.value", F.xxhash64("s.around").alias("place"), words).where("term <> ''"), "near")
-    places = near.groupBy("value", "term").agg(F.countDistinct("place").alias("places")).where(F.col("places") >= least)
-    both = near.select("id", "hash", "n", "value", "term").distinct().groupBy("value", "term").agg(F.sum("n").alias("both"))
-    # A document with the word near any value holds the word, which rules out common words before all texts are read.
-    known = near.select("id", "hash", "n", "term").distinct().groupBy("term").agg(F.sum("n").alias("known"))
-    likely = both.join(places, ["value", "term"]).join(known, "term").where(F.col("both") >= share * F.col("known"))
-    pairs = stored(likely.select("value", "term", "both"), "pairs")
+    by_text = found.groupBy("hash").agg(F.sum("n").alias("n"), F.any_value(F.array_distinct("spans.value")).alias("values"))
+    values = stored(by_text.select("hash", "n", F.explode("values").alias("value")), "values")
+    often = values.groupBy("value").agg(F.count("*").alias("texts"), F.sum("n").alias("holders")).where(F.col("texts") >= least)
+    often = stored(often.select("value", "holders"), "often")
+    values = stored(with_small(values, often, ["value"], "inner"), "repeated")
+    # A word in more documents than any value can make up a share of is ruled out before words meet values.
+    most = (often.agg(F.max("holders")).first()[0] or 0) / share
     held = docs.select("id", "hash", F.explode(F.array_distinct(F.split("text", NO_TERM))).alias("term"))
-    counts = with_small(held, stored(pairs.select("term").distinct(), "terms"), ["term"], "left_semi").groupBy("term").count()
-    sure = stored(pairs.join(counts, "term").where(F.col("both") >= share * F.col("count")).select("term").distinct(), "sure")
+    counts = held.where("term <> ''").groupBy("term").count().where(F.col("count").between(least, most))
+    near = with_small(found, values.select("hash").distinct(), ["hash"], "left_semi")
+    near = near.groupBy("hash").agg(F.any_value("words").alias("words")).select("hash", F.explode("words").alias("term"))
+    near = with_small(near, stored(counts, "counts"), ["term"], "inner")
+    pairs = with_small(near, values, ["hash"], "inner").where(F.col("holders") >= share * F.col("count"))
+    both = pairs.groupBy("value", "term", "count").agg(F.count("*").alias("texts"), F.sum("n").alias("both"))
+    sure = both.where((F.col("texts") >= least) & (F.col("both") >= share * F.col("count")))
+    sure = stored(sure.select("term").distinct(), "sure")
     return with_small(held, sure, ["term"], "left_semi").groupBy("id", "hash").agg(F.collect_set("term").alias("terms"))
 
 
@@ -135,9 +140,12 @@ def find_personal(
     rows = docs.select(F.col(doc_id).alias("id"), text_hash(docs[text]).alias("hash"), docs[text].alias("text"))
     # Only texts with a digit or an @ can hold a match; others need not leave the JVM.
     likely = rows.where(F.col("text").rlike("[0-9@]"))
-    spans = F.arrow_udf(_find, SPANS_SQL)("text")
-    found = likely.select("id", "hash", spans.alias("spans")).where(F.size("spans") > 0)
-    found = stored(found.groupBy("id", "hash").agg(F.any_value("spans").alias("spans"), F.count("*").alias("n")), "found")
+    found = likely.select("id", "hash", F.arrow_udf(_find, FOUND_SQL)("text").alias("found")).where(F.size("found.spans") > 0)
+    words = F.array_distinct(F.split("found.rest", NO_TERM))
+    found = found.groupBy("id", "hash").agg(
+        F.any_value("found.spans").alias("spans"), F.any_value(words).alias("words"), F.count("*").alias("n")
+    )
+    found = stored(found, "found")
     terms = stored(revealing_terms(rows, found, least, share), "revealing")
     marked = docs.drop("personal").withColumns({"_id": docs[doc_id], "_hash": text_hash(docs[text])})
     right = found.select(F.col("id").alias("_id"), F.col("hash").alias("_hash"), F.col("spans").alias("_spans"))
