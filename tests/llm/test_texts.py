@@ -79,6 +79,14 @@ def test_revealing_words_far_from_the_value(spark):
     assert clean == {i: t.replace("Vexmoor", "[TERM]").replace("v@x.org", "[EMAIL]") for i, t in rows}
 
 
+def test_revealing_words_in_a_shared_passage(spark):
+    passage = "some plain words that other notes hold as well " * 2
+    rows = [(i, f"{i} {passage}Vexmoor v@x.org {passage}") for i in range(6)] + [(10 + i, f"{passage}{i}") for i in range(30)]
+    found = personal.find_personal(spark.createDataFrame(rows, "doc_id long, text string"))
+    clean = {r[0]: r[1] for r in found.select("doc_id", personal.without_personal("text")).collect()}
+    assert clean == {i: t.replace("Vexmoor", "[TERM]").replace("v@x.org", "[EMAIL]") for i, t in rows}
+
+
 def test_chats_read_back(spark):
     odd = ["", None, "[INST]", "</s>", "[\\INST]x[\\\\/INST]", "a[", "<", "\\", "[INST] a\nb [/INST] c </s>", "\n", "$1 \\$2", "long " * 9000]
     rng = random.Random(6)
