@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm import chats, embeddings, language, lines, mixing, personal, pieces, simhash, top_k, url_rules
+from patronage.llm import chats, embeddings, language, lines, mixing, personal, pieces, runs, simhash, top_k, url_rules
 from patronage.sources.files import source_table
 
 URL_RULES = [
@@ -118,3 +118,21 @@ def nearest_vectors(spark: SparkSession, sf_dir: str, every: int = 100) -> DataF
     """The ten vectors with the highest inner product, for each vector whose id ``every`` divides."""
     vectors = source_table(spark, sf_dir, "embeddings")
     return top_k.top_k(vectors, vectors.where(F.col("vec_id") % every == 0))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's runs of repeated words: their number, the one that repeats most often, and digests."""
+    found = runs.find_runs(docs.select("doc_id", "text"))
+    ranked = F.transform("runs", lambda r: F.struct(-r.length / r.period, r.start, r.period, r.length))
+    best = F.array_min(ranked)
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        best.start.alias("start"),
+        best.length.alias("length"),
+        best.period.alias("period"),
+        F.floor(1000 * best.length / best.period).alias("exponent_milli"),
+        _sha256(F.array_join(listed, "")).alias("runs_sha256"),
+        _sha256(runs.collapse_runs("text")).alias("collapsed_sha256"),
+    )

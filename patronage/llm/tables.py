@@ -24,10 +24,8 @@ def with_small(left: DataFrame, right: DataFrame, on: list[str], how: str = "lef
     ``BROADCAST_BYTES`` both sides are shuffled, and adaptive execution splits
     the partitions of hot keys.
     """
-    width = sum(
-        (F.coalesce(F.octet_length(c), F.lit(0)) + 16 if t in ("string", "binary") else F.lit(16))
-        for c, t in right.dtypes
-    )
+    # Written out, arrays and structs count with all they hold.
+    width = F.octet_length(F.to_json(F.struct(*right.columns))) + 16 * len(right.columns)
     size = right.agg(F.sum(width)).first()[0] or 0
     keys = [f"_right_{c}" for c in on]
     side = right.withColumnsRenamed(dict(zip(on, keys)))
