@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm import chats, embeddings, language, lines, mixing, personal, pieces, runs, simhash, top_k, url_rules
+from patronage.llm import chats, embeddings, language, lines, mixing, personal, pieces, runs, secret_scan, simhash, top_k, url_rules
 from patronage.sources.files import source_table
 
 URL_RULES = [
@@ -72,19 +72,20 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     )
 
 
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Number and places of the personal data in each document."""
     found = personal.find_personal(source_table(spark, sf_dir, "documents"))
 
-    def joined(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
-
     def of(*kinds: str) -> Column:
         return F.filter("personal", lambda s: s.kind.isin(*kinds))
 
     counts = (F.size(of(k)).cast("long").alias(f"n_{k}") for k in personal.KINDS)
     return found.select(
-        "doc_id", *counts, _sha256(joined(of(*personal.KINDS))).alias("base_sha256"), joined(F.col("personal")).alias("spans")
+        "doc_id", *counts, _sha256(_listed(of(*personal.KINDS))).alias("base_sha256"), _listed(F.col("personal")).alias("spans")
     )
 
 
@@ -136,3 +137,16 @@ def run_digests(docs: DataFrame) -> DataFrame:
         _sha256(F.array_join(listed, "")).alias("runs_sha256"),
         _sha256(runs.collapse_runs("text")).alias("collapsed_sha256"),
     )
+
+
+def secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Number and places of the secrets in each document, judged by what the documents' own strings look like."""
+    docs = source_table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = secret_scan.find_secrets(docs, secret_scan.learn_characters(secret_scan.labelled_strings(docs)))
+
+    def of(*kinds: str) -> Column:
+        return F.filter("secrets", lambda s: s.kind.isin(*kinds))
+
+    base = secret_scan.KINDS[:3]
+    counts = (F.size(of(k)).cast("long").alias(f"n_{k}") for k in base)
+    return found.select("doc_id", *counts, _sha256(_listed(of(*base))).alias("base_sha256"), _listed(F.col("secrets")).alias("spans"))
