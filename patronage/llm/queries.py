@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm import chats, embeddings, language, lines, mixing, personal, pieces, runs, secret_scan, simhash, top_k, url_rules
+from patronage.llm import alignment, chats, embeddings, language, lines, mixing, personal, pieces, runs, secret_scan, simhash, top_k, url_rules
 from patronage.sources.files import source_table
 
 URL_RULES = [
@@ -150,3 +150,11 @@ def secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     base = secret_scan.KINDS[:3]
     counts = (F.size(of(k)).cast("long").alias(f"n_{k}") for k in base)
     return found.select("doc_id", *counts, _sha256(_listed(of(*base))).alias("base_sha256"), _listed(F.col("secrets")).alias("spans"))
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """How a byte-level and a piece tokenizer align on each document, with digests of the groups."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    first, second = (os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    found = alignment.align_tokenizers(source_table(spark, sf_dir, "documents"), first, second)
+    return found.withColumnRenamed("groups", "groups_sha256")
