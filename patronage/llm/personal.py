@@ -7,6 +7,7 @@ and a found value together tells such words from others.
 
 from __future__ import annotations
 
+import math
 import re
 
 import pyarrow as pa
@@ -97,13 +98,23 @@ def _with_terms(texts: pa.Array, found: pa.Array, terms: pa.Array) -> pa.Array:
     return pa.array(out, PERSONAL)
 
 
+def _surprise(count: str, share: Column, expected: Column) -> Column:
+    """How unlikely a share of ``count`` draws is if each has the expected chance, as a logarithm."""
+    rest = F.when(share < 1, (1 - share) * F.ln((1 - share) / (1 - expected))).otherwise(0)
+    return F.col(count) * (share * F.ln(share / expected) + rest)
+
+
 def revealing_terms(docs: DataFrame, found: DataFrame, least: int, share: float) -> DataFrame:
     """(id, hash, terms): the revealing words of each document that holds any.
 
     A word reveals a value if ``least`` or more different texts hold both, so
     that copies of one text count once, and at least ``share`` of all documents
-    that hold the word hold the value, wherever in the text the two stand.
+    that hold the word hold the value, wherever in the text the two stand. That
+    must also tell more than chance: the word at least doubles the share of
+    documents with the value (one bit), and among all words tried less than one
+    in a hundred is expected to stand with a value so often by accident.
     """
+    total = docs.count()
     by_text = found.groupBy("hash").agg(F.sum("n").alias("n"), F.any_value(F.array_distinct("spans.value")).alias("values"))
     values = stored(by_text.select("hash", "n", F.explode("values").alias("value")), "values")
     often = values.groupBy("value").agg(F.count("*").alias("texts"), F.sum("n").alias("holders")).where(F.col("texts") >= least)
@@ -115,10 +126,13 @@ def revealing_terms(docs: DataFrame, found: DataFrame, least: int, share: float)
     counts = held.where("term <> ''").groupBy("term").count().where(F.col("count").between(least, most))
     near = with_small(found, values.select("hash").distinct(), ["hash"], "left_semi")
     near = near.groupBy("hash").agg(F.any_value("words").alias("words")).select("hash", F.explode("words").alias("term"))
-    near = with_small(near, stored(counts, "counts"), ["term"], "inner")
+    counts = stored(counts, "counts")
+    near = with_small(near, counts, ["term"], "inner")
     pairs = with_small(near, values, ["hash"], "inner").where(F.col("holders") >= share * F.col("count"))
-    both = pairs.groupBy("value", "term", "count").agg(F.count("*").alias("texts"), F.sum("n").alias("both"))
+    both = pairs.groupBy("value", "term", "count", "holders").agg(F.count("*").alias("texts"), F.sum("n").alias("both"))
     sure = both.where((F.col("texts") >= least) & (F.col("both") >= share * F.col("count")))
+    with_term, anywhere = F.col("both") / F.col("count"), F.col("holders") / total
+    sure = sure.where((with_term >= 2 * anywhere) & (_surprise("count", with_term, anywhere) >= math.log(100 * (counts.count() or 1))))
     sure = stored(sure.select("term").distinct(), "sure")
     return with_small(held, sure, ["term"], "left_semi").groupBy("id", "hash").agg(F.collect_set("term").alias("terms"))
 

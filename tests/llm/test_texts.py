@@ -1,9 +1,11 @@
 """Operators on texts, pages and chats: brute force, exact round trips and odd rows. All inputs are made up."""
 
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import pytest
 import sentencepiece
@@ -87,6 +89,42 @@ def test_revealing_words_in_a_shared_passage(spark):
     assert clean == {i: t.replace("Vexmoor", "[TERM]").replace("v@x.org", "[EMAIL]") for i, t in rows}
 
 
+def test_an_address_in_most_texts_reveals_nothing(spark):
+    rng = random.Random(11)
+    words = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(80)]
+    rows = [(i, " ".join(rng.sample(words, 20)) + " info@x.org" * (i % 10 < 7)) for i in range(60)]
+    found = personal.find_personal(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.where("exists(personal, s -> s.kind = 'term')").count() == 0
+
+
+def test_revealing_words_equal_a_plain_count(spark):
+    rng = random.Random(12)
+    words = ["".join(rng.choices("klmnopqrst", k=6)) for _ in range(60)]
+    names = {f"Name{i}": f"n{i}@x.org" for i in range(6)}
+    texts = []
+    for _ in range(400):
+        held = rng.sample(sorted(names), rng.choice([0, 0, 1, 2]))
+        parts = rng.sample(words, 12) + held + [names[n] for n in held if rng.random() < 0.9] + ["all@x.org"] * (rng.random() < 0.5)
+        texts.append(" ".join(rng.sample(parts, len(parts))))
+    texts += texts[:30]
+    docs = [(set(re.findall(r"[^\W_]+", re.sub(r"\S+@\S+", " ", t))), set(re.findall(r"\S+@\S+", t)), t) for t in texts]
+    everywhere = [set(re.findall(r"[^\W_]+", t)) for t in texts]
+    count = Counter(w for terms in everywhere for w in terms)
+    count = {w: n for w, n in count.items() if n >= 5 and n <= 2 * max(Counter(v for _, vs, _ in docs for v in vs).values())}
+    holders = Counter(v for _, values, _ in docs for v in values)
+    revealing = set()
+    for value, held in holders.items():
+        for word, n in count.items():
+            both = [t for terms, values, t in docs if word in terms and value in values]
+            q, p = len(both) / n, held / len(texts)
+            if len(set(both)) >= 5 and q >= max(0.5, 2 * p):
+                surprise = n * (q * math.log(q / p) + ((1 - q) * math.log((1 - q) / (1 - p)) if q < 1 else 0))
+                revealing |= {word} if surprise >= math.log(100 * len(count)) else set()
+    found = personal.find_personal(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    marked = {r.text[s.start : s.end] for r in found.collect() for s in r.personal if s.kind == "term"}
+    assert marked == revealing and revealing >= set(names)
+
+
 def test_chats_read_back(spark):
     odd = ["", None, "[INST]", "</s>", "[\\INST]x[\\\\/INST]", "a[", "<", "\\", "[INST] a\nb [/INST] c </s>", "\n", "$1 \\$2", "long " * 9000]
     rng = random.Random(6)
@@ -153,7 +191,7 @@ def test_language_of_held_out_texts(spark):
     joined = found.where("held_out").join(docs, "doc_id").where("text IS NOT NULL")
     assert joined.count() == sum(held_out)
     assert joined.where("lang = lang_pred").count() >= 0.97 * sum(held_out)
-    odd = spark.createDataFrame([(None,), ("",), ("12 !?",), ("the " * 9000,)], "text string")
+    odd = spark.createDataFrame([(None,), ("",), ("12 ½²Ⅷ !?",), ("the " * 9000,)], "text string")
     one = language.learn_dictionaries(docs.where("lang = 'en'"))
     assert [r[0].lang for r in odd.select(language.identify_language(odd.text, one)).collect()] == ["und", "und", "und", "en"]
     assert language.learn_dictionaries(docs.limit(0)) == {}
