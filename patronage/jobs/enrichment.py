@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.config import DUMP_CLOCK, RunClock
 from patronage.jobs import gold as gold_jobs
 from patronage.jobs import ingest, raw
-from patronage.plans import enrichment, silver
+from patronage.plans import campaigns, enrichment, silver
 
 
 def support_tickets_per_customer(spark: SparkSession, source_dir: str, clock: RunClock = DUMP_CLOCK) -> DataFrame:
@@ -29,3 +29,10 @@ def campaign_audience(spark: SparkSession, source_dir: str, clock: RunClock = DU
     """Per campaign, the customers its target countries and segment reach, with their spend."""
     campaigns = ingest.flatten_campaign_items(spark, source_dir)
     return enrichment.campaign_audience(campaigns, gold_jobs.customer_profile_unique(spark, source_dir, clock))
+
+
+def campaign_response(spark: SparkSession, source_dir: str, clock: RunClock = DUMP_CLOCK) -> DataFrame:
+    """Per campaign: the customers it targeted, and how many of them ordered while it ran and what they spent."""
+    customers = silver.clean_customers(raw.customers(spark, source_dir), clock)
+    orders = silver.clean_orders(raw.orders(spark, source_dir))
+    return campaigns.campaign_response(ingest.flatten_campaign_items(spark, source_dir), customers, orders, clock)

@@ -47,8 +47,10 @@ def status_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def spend_reconciliation(spark: SparkSession, source_dir: str, clock: RunClock = DUMP_CLOCK) -> DataFrame:
     """Each customer's spend across base orders, silver orders, order fact and profiles."""
     customers, clean = gold_jobs.silver_inputs(spark, source_dir, clock)
+    orders = silver.valid_orders(clean, customers, clock)
+    fact = gold.order_fact(orders, customers, clock)
     profiles = gold.customer_profile_from_clean(customers, clean, clock)
-    return reports.spend_reconciliation(customers, clean, profiles, clock)
+    return reports.spend_reconciliation(customers, clean, orders, fact, profiles, clock)
 
 
 def monthly_segment_history(

@@ -1,8 +1,7 @@
 """The zone-to-zone pipeline: bronze snapshots, catalog, silver and gold.
 
 Each stage reads the previous zone through the catalog and replaces its own
-tables: files are overwritten and catalog entries re-registered at the same
-paths, so rerunning a stopped chain with the same inputs and clock gives the
+tables: it writes new versions of them and points their catalog entries there, so rerunning a stopped chain with the same inputs and clock gives the
 same tables as one clean run. Stages run strictly one after another; an
 exception stops the chain at the failing stage.
 """
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.config import CleaningRules, Environment, RunClock
 from patronage.plans import gold, silver
 from patronage.sources import crawler, items, relational
-from patronage.sources.catalog import Published, publish_table, read_table
+from patronage.sources.catalog import Published, publish_table, read_table, reopen_tables
 
 log = logging.getLogger("patronage")
 
@@ -100,6 +99,18 @@ class Sources:
     item_hints: dict[str, dict[str, str]] | None = None
 
 
+def reopen(spark: SparkSession, env: Environment) -> list[tuple[str, str]]:
+    """Make every published table of an environment readable by name, from its files and their records alone.
+
+    For a process whose catalog does not know them. Returns (zone, table) of each.
+    """
+    report = crawler.crawl(spark, env.database("bronze"), bronze_roots(env.zone_root("bronze")))
+    tables = [("bronze", t) for t in sorted([*report.registered, *report.updated, *report.unchanged])]
+    for zone in ("silver", "gold"):
+        tables += [(zone, t) for t in reopen_tables(spark, env.zone_root(zone), env.database(zone))]
+    return tables
+
+
 def run_customer_analytics(
     spark: SparkSession,
     env: Environment,

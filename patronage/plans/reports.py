@@ -110,26 +110,30 @@ def status_summary(clean: DataFrame) -> DataFrame:
     )
 
 
-def spend_reconciliation(customers: DataFrame, clean: DataFrame, profiles: DataFrame, clock: RunClock) -> DataFrame:
+def spend_reconciliation(
+    customers: DataFrame, clean: DataFrame, silver_orders: DataFrame, fact: DataFrame, profiles: DataFrame, clock: RunClock
+) -> DataFrame:
     """Each clean customer id's spend in base orders, silver orders, the fact table and profiles.
 
-    Orders are summed once per customer. A customer with n clean rows has n
-    silver rows for each order and n fact rows for each of those, so these two
-    sums follow from the first; the profiles' spend is read from the profiles.
+    Each table's own rows are summed by customer before any join, so that a
+    table that is wrong shows a difference. A customer with n clean rows is
+    right if silver holds n times the base spend, fact and profiles n * n times.
     """
-    amount, profile_amount = _sum_type(clean, "total_amount"), _sum_type(profiles, "total_spend")
-    base = qualifying_orders(clean, clock).groupBy("customer_id").agg(F.sum("total_amount").alias("base"))
-    profile = profiles.groupBy("customer_id").agg(F.sum("total_spend").alias("profile"))
-    counts = customer_row_counts(customers).withColumnRenamed(COPIES, "silver_rows")
-    n = F.col("silver_rows")
-    return counts.join(base, "customer_id", "left").join(profile, "customer_id", "left").select(
-        "customer_id",
-        "silver_rows",
-        zero_if_null("base").cast(amount).alias("base_spend"),
-        zero_if_null(F.col("base") * n).cast(amount).alias("silver_spend"),
-        zero_if_null(F.col("base") * (n * n)).cast(amount).alias("fact_spend"),
-        zero_if_null("profile").cast(profile_amount).alias("profile_spend"),
-    )
+
+    def spend(table: DataFrame, column: str, name: str) -> DataFrame:
+        kind = _sum_type(table, column)
+        return table.groupBy("customer_id").agg(F.sum(column).cast(kind).alias(name))
+
+    sums = [
+        spend(qualifying_orders(clean, clock), "total_amount", "base_spend"),
+        spend(silver_orders, "total_amount", "silver_spend"),
+        spend(fact, "total_amount", "fact_spend"),
+        spend(profiles, "total_spend", "profile_spend"),
+    ]
+    found = customer_row_counts(customers).withColumnRenamed(COPIES, "silver_rows")
+    for table in sums:
+        found = found.join(table, "customer_id", "left")
+    return found.select("customer_id", "silver_rows", *(zero_if_null(t.columns[1]).cast(t.dtypes[1][1]).alias(t.columns[1]) for t in sums))
 
 
 def month_ends(last: dt.date, months: int) -> list[dt.date]:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-from patronage.sources.catalog import log_preview, replacing
+from patronage.sources.catalog import log_preview, new_version
 from patronage.sources.files import new_work_dir
 
 log = logging.getLogger("patronage")
@@ -178,10 +178,10 @@ def snapshot_items(
         F.count_if(F.col("_ok")).alias("rows"),
         F.count_if(~F.col("_ok") & ~F.col("_blank")).alias("bad"),
     )
-    path = f"{root.rstrip('/')}/{collection}"
-    with replacing(items.sparkSession, path) as new:
-        counted.where("_ok").select(*[f.name for f in schema.fields]).write.parquet(new)
-    metrics = obs.get
+    with new_version(items.sparkSession, f"{root.rstrip('/')}/{collection}") as made:
+        counted.where("_ok").select(*[f.name for f in schema.fields]).write.mode("append").parquet(made["folder"])
+        made["schema"] = schema
+    metrics, path = obs.get, made["folder"]
     log.info("items %s: %d rows, %d bad lines at %s", collection, metrics["rows"], metrics["bad"], path)
     log_preview(items.sparkSession.read.parquet(path), collection, preview_rows)
     return ItemSnapshot(collection, int(metrics["rows"]), int(metrics["bad"]), path)

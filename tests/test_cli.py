@@ -7,6 +7,8 @@ import sys
 import duckdb
 
 from compare import data_dir
+from patronage.config import Environment
+from patronage.jobs import zones
 
 
 def test_cli_writes_segment_counts(scratch):
@@ -17,3 +19,16 @@ def test_cli_writes_segment_counts(scratch):
     subprocess.run(cmd, check=True, env=env, cwd=root, timeout=600, capture_output=True)
     rows = duckdb.sql(f"SELECT customer_segment, profiles FROM read_parquet('{out}/*.parquet')").fetchall()
     assert {r[0] for r in rows} <= {"Active", "Churned", "Inactive"} and sum(r[1] for r in rows) > 0
+
+
+def test_tables_of_an_ended_process_are_reopened(spark, scratch):
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    out, zones_root = os.path.join(scratch, "summary"), os.path.join(scratch, "zones")
+    job = ["run_customer_analytics", data_dir("sf0.001"), out, "--as-of", "2026-06-30", "--environment", "ended", "--root", zones_root]
+    subprocess.run([sys.executable, "-m", "patronage", *job, "--conf", "spark.ui.enabled=false"], cwd=root, check=True, capture_output=True)
+    counts = {(r.zone, r.table_name): r.row_count for r in spark.read.parquet(out).collect()}
+    files = {os.path.join(d, f) for d, _, names in os.walk(zones_root) for f in names}
+    for _ in range(2):
+        found = zones.reopened_tables(spark, Environment("ended", zones_root)).collect()
+        assert {(r.zone, r.table_name): r.row_count for r in found} == counts and len(counts) == 9
+    assert {os.path.join(d, f) for d, _, names in os.walk(zones_root) for f in names} == files

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,13 +13,13 @@ from patronage.__main__ import find_job
 from patronage.jobs import gold, ingest, zones
 from patronage.plans import pipeline
 from patronage.sources import crawler, current, fs, incremental, items, relational
-from patronage.sources.catalog import preview, publish_table, read_table, sql_over_views, write_snapshot
+from patronage.sources.catalog import current_folder, preview, publish_table, read_table, sql_over_views, write_snapshot
 
 
 def test_publish_overwrite_and_append(spark, scratch):
     df = spark.range(10).withColumn("x", F.col("id") * 2)
     first = publish_table(df, scratch, "io_db", "t")
-    assert first.row_count == 10 and first.path == f"{scratch}/t"
+    assert first.row_count == 10 and os.path.dirname(first.path) == f"{scratch}/t"
     second = publish_table(df.where("id < 3"), scratch, "io_db", "t")
     assert second.row_count == 3 and read_table(spark, "io_db", "t").count() == 3
     publish_table(df.where("id < 4"), scratch, "io_db", "t", mode="append")
@@ -41,7 +42,7 @@ def test_empty_snapshot_keeps_columns(spark, scratch):
     orders = spark.read.parquet(f"{data_dir('odd')}/crm_orders.parquet").limit(0)
     path = f"{scratch}/empty"
     assert write_snapshot(orders, path) == 0
-    back = spark.read.parquet(path)
+    back = spark.read.parquet(current_folder(spark, path))
     assert back.count() == 0 and back.schema.simpleString() == orders.schema.simpleString()
 
 
@@ -115,7 +116,7 @@ def test_incremental_bookmark(spark, scratch):
     assert incremental.read_bookmark(spark, target) == mark
     n2, mark2 = incremental.append_changes(df, target, incremental.read_bookmark(spark, target))
     assert n2 == 0 and mark2 == mark
-    assert spark.read.parquet(target).count() == 4
+    assert incremental.read_copied(spark, target).count() == 4
     taken = incremental.changed_since(df, dt.datetime(2026, 1, 1))
     assert sorted(r.id for r in taken.collect()) == [2, 4]
 
@@ -138,7 +139,7 @@ def test_crawler_follows_the_files(spark, scratch):
 
     # Retype and add a column; drop another dataset; the catalog follows.
     _write(spark, f"{scratch}/UserService/customers", a.select(F.col("id").cast("string").alias("id"), F.lit(1).alias("w")))
-    fs.delete(spark, f"{scratch}/OrderService/orders")
+    shutil.rmtree(f"{scratch}/OrderService/orders")
     second = crawler.crawl(spark, db, roots)
     assert second.updated == ["customers"] and second.deprecated == ["orders"]
     cols = [(r.column_name, r.data_type) for r in crawler.column_listing(spark, db, ["customers"]).collect()]
@@ -248,7 +249,7 @@ def test_bronze_zone_listing_equals_file_schemas(spark, scratch):
     }
     assert {r.table_name for r in listing} == set(folders)
     for table, folder in folders.items():
-        files = spark.read.parquet(f"{scratch}/{folder}")
+        files = spark.read.parquet(current_folder(spark, f"{scratch}/{folder}"))
         got = [(r.position, r.column_name, r.data_type) for r in sorted(listing, key=lambda r: r.position) if r.table_name == table]
         want = [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(files.schema.fields, start=1)]
         assert got == want
@@ -266,7 +267,7 @@ def test_item_collection_snapshots(spark, scratch):
     assert got == want
     flat = {"CustomerSupport": ingest.flatten_support_items, "EnterpriseCampaigns": ingest.flatten_campaign_items}
     for r in summary:
-        assert r.path == f"{scratch}/{r.collection}"
+        assert os.path.dirname(r.path) == f"{scratch}/{r.collection}"
         assert spark_rows(spark.read.parquet(r.path)) == spark_rows(flat[r.collection](spark, folder))
 
 
@@ -293,5 +294,5 @@ def test_incremental_job_with_a_bookmark(spark, scratch):
         "SELECT * FROM crm_orders WHERE updated_at > TIMESTAMP '2026-01-01 00:00:00'", folder, ["crm_orders"]
     )
     assert got == want
-    assert spark.read.parquet(target).count() == sum(want.values())
+    assert incremental.read_copied(spark, target).count() == sum(want.values())
     assert incremental.read_bookmark(spark, target) > mark

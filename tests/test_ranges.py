@@ -2,6 +2,7 @@
 
 import pytest
 
+from patronage.sources.catalog import current_folder
 from patronage.sources.ranges import plan_ranges, snapshot_ranges
 
 KEYS = {
@@ -28,7 +29,7 @@ def test_ranges_hold_every_row_once(spark, scratch, case):
         assert len(inside) == r.row_count and (len(set(inside)) == 1 or len(inside) <= len(KEYS[case]) / 8)
     for _ in range(2):  # a rerun replaces the folder
         assert snapshot_ranges(table.where, ranges, "id", f"{scratch}/copy") == len(keys)
-    copy = spark.read.parquet(f"{scratch}/copy")
+    copy = spark.read.parquet(current_folder(spark, f"{scratch}/copy"))
     assert copy.schema == table.schema and sorted(map(str, copy.collect())) == sorted(map(str, table.collect()))
 
 

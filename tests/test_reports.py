@@ -3,6 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from compare import data_dir
+from patronage import plans
+from patronage.config import DUMP_CLOCK
 from patronage.jobs import gold, quality, reports, silver, zones
 from patronage.plans import enrichment
 from test_golden import CLOCK, CUSTOMER_SCHEMA, CUSTOMERS, ORDER_SCHEMA, ORDERS
@@ -85,3 +88,18 @@ def test_campaigns_reach_every_spelling_of_a_country(spark, dumps):
     campaigns = spark.createDataFrame(rows, f"campaign_id long, account string, status string, {target}")
     reached = enrichment.campaign_audience(campaigns, profiles).select("campaign_id", "audience_profiles", "audience_spend")
     assert {plain(r) for r in reached.collect()} == {(1, 1, "5.00"), (2, 2, "50.00"), (3, 2, "47.50"), (4, 0, "0.00")}
+
+
+def test_reconciliation_shows_a_wrong_table(spark):
+    folder = data_dir("sf0.001")
+    customers, clean = gold.silver_inputs(spark, folder, DUMP_CLOCK)
+    orders = plans.silver.valid_orders(clean, customers, DUMP_CLOCK)
+    fact = plans.gold.order_fact(orders, customers, DUMP_CLOCK)
+    profiles = plans.gold.customer_profile(customers, orders, DUMP_CLOCK)
+    off = "fact_spend <> base_spend * silver_rows * silver_rows OR silver_spend <> base_spend * silver_rows OR profile_spend <> fact_spend"
+    right = plans.reports.spend_reconciliation(customers, clean, orders, fact, profiles, DUMP_CLOCK)
+    assert right.where("base_spend > 0").count() > 0 and right.where(off).count() == 0
+    wrong = fact.where("order_id % 50 <> 0")
+    missing = fact.where("order_id % 50 = 0").select("customer_id").distinct().count()
+    found = plans.reports.spend_reconciliation(customers, clean, orders, wrong, profiles, DUMP_CLOCK)
+    assert found.where(off).count() == missing > 0

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,20 +12,62 @@ from compare import data_dir, spark_rows
 from patronage.config import Environment, RunClock
 from patronage.jobs import ingest, raw, streams
 from patronage.jobs import silver as silver_jobs
-from patronage.sources import crawler, incremental, items
+from patronage.sources import catalog, crawler, fs, incremental, items
 from patronage.sources.catalog import publish_table
 
 
 def test_failed_publish_leaves_the_old_rows(spark, scratch):
     root, database = f"{scratch}/zone", "failed_publish"
-    publish_table(spark.range(10), root, database, "t")
+    first = publish_table(spark.range(10), root, database, "t")
     broken = spark.range(5).select(F.when(F.col("id") == 4, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")).alias("id"))
     with pytest.raises(Exception, match="stopped"):
         publish_table(broken, root, database, "t")
-    assert spark.table(f"{database}.t").count() == spark.read.parquet(f"{root}/t").count() == 10
-    assert publish_table(spark.range(3), root, database, "t").path == f"{root}/t"
+    assert spark.table(f"{database}.t").count() == spark.read.parquet(first.path).count() == 10
+    assert catalog.current_folder(spark, f"{root}/t") == first.path
+    second = publish_table(spark.range(3), root, database, "t")
     assert spark.table(f"{database}.t").count() == 3
-    assert crawler.discover(spark, [crawler.CrawlRoot(root)]) == {"t": [f"{root}/t"]}
+    assert crawler.discover(spark, [crawler.CrawlRoot(root)]) == {"t": [second.path]}
+
+
+def test_a_version_without_a_whole_record_is_not_read(spark, scratch):
+    path = f"{scratch}/t"
+    catalog.write_snapshot(spark.range(4), path)
+    spark.range(9).write.parquet(f"{path}/stopped")
+    with open(f"{path}/{catalog.RECORDS}/00000002.json", "w") as half:
+        half.write('{"folder": "stop')
+    assert spark.read.parquet(catalog.current_folder(spark, path)).count() == 4
+    catalog.write_snapshot(spark.range(5), path)
+    assert spark.read.parquet(catalog.current_folder(spark, path)).count() == 5
+
+
+def test_old_versions_expire(spark, scratch):
+    path, folders = f"{scratch}/t", []
+    for n in range(1, 5):
+        catalog.write_snapshot(spark.range(n), path)
+        folders.append(catalog.current_folder(spark, path))
+    assert [os.path.isdir(f) for f in folders] == [False, False, True, True]
+    # A folder that another run made is listed, not deleted.
+    spark.range(7).write.parquet(f"{path}/other")
+    catalog.record_version(spark, path, f"{path}/other")
+    for _ in range(2):
+        catalog.write_snapshot(spark.range(1), path)
+    assert catalog.expired_folders(spark, path) == [f"{path}/other"]
+    with pytest.raises(PermissionError):
+        fs.delete(spark, f"{path}/other")
+
+
+def test_tables_are_reopened_from_their_records(spark, scratch):
+    tables = {"t": spark.range(3).withColumn("Wide", F.lit("x")), "j": spark.createDataFrame([(None, 7)], "d date, n int")}
+    for fmt, (name, df) in zip(("parquet", "json"), tables.items()):
+        publish_table(df, f"{scratch}/zone", "reopened", name, fmt)
+    spark.sql("DROP DATABASE reopened CASCADE")
+    for _ in range(2):
+        assert catalog.reopen_tables(spark, f"{scratch}/zone", "reopened") == ["j", "t"]
+        for name, df in tables.items():
+            back = spark.table(f"reopened.{name}")
+            assert back.dtypes == df.dtypes and spark_rows(back) == spark_rows(df)
+    publish_table(spark.range(8), f"{scratch}/zone", "reopened", "t")
+    assert spark.table("reopened.t").count() == 8
 
 
 def test_item_lines(spark):
@@ -38,15 +81,34 @@ def test_item_lines(spark):
     assert [r.item for r in items.bad_lines(df, schema).collect()] == lines[7:]
 
 
-def test_runs_go_on_from_the_rows_they_left(spark, scratch):
+def test_runs_go_on_from_the_bookmark_of_the_last(spark, scratch):
     folder, target = data_dir("sf0.001"), f"{scratch}/orders"
     first = ingest.incremental_order_ingest(spark, folder, target=target).count()
-    again = ingest.incremental_order_ingest(spark, folder, target=target)
-    assert again.count() == 0
-    assert spark.read.parquet(target).count() == first == raw.orders(spark, folder).count()
+    assert ingest.incremental_order_ingest(spark, folder, target=target).count() == 0
+    assert incremental.read_copied(spark, target).count() == first == raw.orders(spark, folder).count()
     assert incremental.read_bookmark(spark, target) == raw.orders(spark, folder).agg(F.max("updated_at")).first()[0]
 
 
+def test_a_stopped_run_is_copied_whole_by_the_next(spark, scratch):
+    rows = [(i, dt.datetime(2026, 1, i + 1)) for i in range(8)]
+    df = spark.createDataFrame(rows, "id int, updated_at timestamp_ntz").repartition(4)
+    target = f"{scratch}/t"
+    incremental.append_changes(df.where("id < 2"), target, None)
+    # Stopped: the newest rows are there, older ones and the record are not.
+    df.where("id > 5").write.parquet(f"{target}/stopped")
+    incremental.append_changes(df, target, incremental.read_bookmark(spark, target))
+    assert sorted(r.id for r in incremental.read_copied(spark, target).collect()) == list(range(8))
+
+
+def test_rows_without_a_change_time_are_copied_once(spark, scratch):
+    df = spark.createDataFrame([(1, None), (2, None)], "id int, updated_at timestamp_ntz")
+    for copied in (2, 0):
+        assert incremental.append_changes(df, f"{scratch}/t", incremental.read_bookmark(spark, f"{scratch}/t"))[0] == copied
+    assert incremental.read_bookmark(spark, f"{scratch}/t") == dt.datetime(1, 1, 1)
+    assert incremental.read_copied(spark, f"{scratch}/t").count() == 2
+    assert incremental.append_changes(df.limit(0), f"{scratch}/empty", None) == (0, None)
+
+
 def test_crawled_table_has_the_columns_of_all_files(spark, scratch):
     spark.range(2).write.parquet(f"{scratch}/zone/t")
     spark.range(2).withColumn("w", F.lit(1)).write.mode("append").parquet(f"{scratch}/zone/t")
