@@ -31,7 +31,7 @@ from patronage.sources.files import stored
 WORD_START = re.compile(r"(?<=[^ ]) (?=\S)")
 
 # A block of documents ends at about so many bytes of text, or where 16 bits can number no more of them.
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 23
 BLOCK_DOCUMENTS = 1 << 16
 ENCODED_AT_ONCE = 20_000
 
