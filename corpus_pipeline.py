@@ -1,4 +1,10 @@
-"""A training corpus from raw documents: five stages, each stored before the next reads it."""
+"""A training corpus from raw documents: five stages, each stored before the next reads it.
+
+Every stage keeps the columns of its input, whatever they are called, and gives an
+empty table for an empty one. Documents without text, or without letters, have no
+language and leave at the first stage; taken alone, the later stages keep them
+as documents without lines, words or tokens.
+"""
 
 from __future__ import annotations
 
@@ -15,9 +21,11 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that an earlier document or line already holds."""
+    """Drop lines that an earlier document or line already holds; n_chars, if there, follows."""
     kept = lines.drop_repeated_lines(docs)
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return kept.select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
