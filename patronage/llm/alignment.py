@@ -325,7 +325,8 @@ def align_tokenizers(docs: DataFrame, first: str, second: str, text: str = "text
     counts = pairs.groupBy("a", "b").agg(F.sum("documents").alias("count"))
     highest = F.max("count").over(Window.partitionBy("a"))
     counts = stored(counts.withColumn("best", (F.col("count") == highest).cast("long")), "pair-counts")
-    counted = pairs.join(counts, ["a", "b"]).select("first", "size", "planes", "count", "best")
+    # Both sides grow with the texts, so both are shuffled, at every size.
+    counted = pairs.join(counts.hint("merge"), ["a", "b"]).select("first", "size", "planes", "count", "best")
     scores = counted.repartition("first").sortWithinPartitions("first").mapInArrow(_score, SCORES_SQL)
     documents = index.where("number IS NOT NULL").select("id", "number", "n_a", "n_b", "n_groups", "n_links", "groups")
     return documents.join(scores, "number", "left").select(
