@@ -14,17 +14,56 @@ from patronage.llm.tables import with_small
 from patronage.operators.components import connected_components
 from patronage.sources.files import stored
 
-AUDITED = 256
-AUDITED_LINKS = 1000
+AUDITED = 512
 BATCH = 1024
 
 
-def _build(rows: pd.DataFrame) -> pd.DataFrame:
-    """One shard's graph, with its vectors, nodes and numbers of copies."""
-    vectors = np.vstack(rows.vector.to_numpy()).astype(np.float64)
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    graph = pickle.dumps((SmallWorld(vectors), vectors, rows.node.to_numpy(), rows.copies.to_numpy()))
-    return rows[["group", "shard"]].head(1).assign(graph=[graph])
+def _unit(vectors: pd.Series) -> np.ndarray:
+    out = np.vstack(vectors.to_numpy()).astype(np.float64)
+    return out / np.linalg.norm(out, axis=1, keepdims=True)
+
+
+def _turned(vectors: np.ndarray, cosine: float) -> np.ndarray:
+    """A copy of each unit vector, turned in a random direction to the given cosine."""
+    aside = np.random.default_rng(11).normal(size=vectors.shape)
+    aside -= np.einsum("nd,nd->n", aside, vectors)[:, None] * vectors
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    out = cosine * vectors + np.sqrt(1 - cosine**2) * aside
+    return out / np.linalg.norm(out, axis=1, keepdims=True)
+
+
+def _audited_beam(world: SmallWorld, exact: np.ndarray, sample: np.ndarray, least: float, recall: float) -> int:
+    """The narrowest beam that finds ``recall`` of the sampled rows' links, or 0 if none does.
+
+    Each row counts alike, however many links it has.
+    """
+    def counts(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.bincount(a[sample[a] != b], minlength=len(sample))
+
+    true = counts(*_compared(exact, exact[sample], least))
+    linked, beam = true > 0, 32
+    while beam < 2 * len(exact):
+        found = counts(*_linked(world, exact, exact[sample], least, beam))
+        if linked.any() and np.mean(found[linked] / true[linked]) >= recall:
+            return beam
+        beam *= 2
+    return 0
+
+
+def _build(rows: pd.DataFrame, least: float, recall: float, graph: type = SmallWorld) -> pd.DataFrame:
+    """One shard's graph, with its vectors, nodes, numbers of copies and the beam that its audit asks for.
+
+    So that there are links to judge by in every shard, a sample of its vectors
+    gets planted neighbours: copies turned to a cosine just above ``least``.
+    They are part of the graph, and come after the shard's own vectors.
+    """
+    vectors = _unit(rows.vector)
+    sample = np.unique(np.linspace(0, len(vectors) - 1, AUDITED).astype(int))
+    vectors = np.concatenate([vectors, _turned(vectors[sample], least + (1 - least) / 20)])
+    world = graph(vectors)
+    beam = _audited_beam(world, vectors, sample, least, recall)
+    shard = pickle.dumps((world, vectors, rows.node.to_numpy(), rows.copies.to_numpy(), beam))
+    return rows[["group", "shard"]].head(1).assign(graph=[shard])
 
 
 def _linked(world: SmallWorld, exact: np.ndarray, queries: np.ndarray, least: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
@@ -54,35 +93,24 @@ def _compared(exact: np.ndarray, queries: np.ndarray, least: float) -> tuple[np.
     return a[sure], b[sure]
 
 
-def _search(queries: pd.DataFrame, shard: pd.DataFrame, least: float, recall: float) -> pd.DataFrame:
+def _search(queries: pd.DataFrame, shard: pd.DataFrame, least: float) -> pd.DataFrame:
     """For each query: how many vectors of the shard it links to, and one node of its group there.
 
-    Queries are compared with the whole shard until these hold ``AUDITED_LINKS``
-    links to other vectors, or none is left. While the search finds less than
-    ``recall`` of these links, its beam is doubled; the other queries are
-    searched with the beam that passes. If none does, as no links of the graph
-    may lead to a node, they are compared with the whole shard as well.
+    A shard whose audit no beam has passed, as no links of its graph may lead to
+    a node, is compared with the queries in batches.
     """
-    world, exact, nodes, copies = pickle.loads(shard.graph.iloc[0])
-    vectors = np.vstack(queries.vector.to_numpy()).astype(np.float64)
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    own = queries.node.to_numpy()
-
-    def others(first: int, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        other = own[first + a] != nodes[b]
-        return first + a[other], b[other]
-
-    found, done, known, beam = [], 0, 0, 32
-    while done < len(own):
-        if known < AUDITED_LINKS or beam > len(exact):
-            found.append(others(done, *_compared(exact, vectors[done : done + AUDITED], least)))
-            done, known = done + AUDITED, known + len(found[-1][0])
-        elif len(others(0, *_linked(world, exact, vectors[:done], least, beam))[0]) >= recall * known:
-            found.append(others(done, *_linked(world, exact, vectors[done:], least, beam)))
-            break
-        else:
-            beam *= 2
-    a, b = (np.concatenate(x) for x in zip(*found))
+    world, exact, nodes, copies, beam = pickle.loads(shard.graph.iloc[0])
+    vectors, own = _unit(queries.vector), queries.node.to_numpy()
+    if beam:
+        a, b = _linked(world, exact, vectors, least, beam)
+    else:
+        parts = [_compared(exact, vectors[i : i + AUDITED], least) for i in range(0, len(own), AUDITED)]
+        a = np.concatenate([i * AUDITED + part[0] for i, part in enumerate(parts)])
+        b = np.concatenate([part[1] for part in parts])
+    real = b < len(nodes)  # not planted
+    a, b = a[real], b[real]
+    other = own[a] != nodes[b]
+    a, b = a[other], b[other]
     links = np.bincount(a, copies[b], len(own)).astype(np.int64)
     names, at = np.unique(np.concatenate([own[a], nodes[b]]), return_inverse=True)
     a, b, root = at[: len(a)], at[len(a) :], np.arange(len(names))
@@ -112,9 +140,9 @@ def near_duplicate_vectors(
 
     Equal vectors are searched as one. Each label is split into shards with a
     small-world graph each; blocks of its vectors query all of its shards. Every
-    link that is returned is checked, and ``recall`` is the part of the links in
-    a sample of each block that the search has to find. A block with too few
-    links to judge by is compared with the whole shard.
+    link that is returned is checked, and ``recall`` is the part of the links of
+    a sample of each shard, planted ones included, that the search has to find:
+    its beam is widened until it does.
     """
     v = F.transform(vectors[vector], lambda x: x.cast("double"))
     finite = ~F.exists(v, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists(v, lambda x: x != 0)
@@ -140,14 +168,18 @@ def near_duplicate_vectors(
         return F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("size") / rows) - 1))
 
     shards = sized.withColumn("shard", part(shard_rows, 0)).groupBy("group", "shard")
-    graphs = stored(shards.applyInPandas(_build, "group string, shard long, graph binary"), "graphs")
+
+    def build(rows: pd.DataFrame) -> pd.DataFrame:
+        return _build(rows, least, recall)
+
+    graphs = stored(shards.applyInPandas(build, "group string, shard long, graph binary"), "graphs")
     graphs = with_small(graphs, sizes, ["group"]).select("group", "shard", each(block_rows).alias("block"), "graph")
     asked = sized.select("group", each(shard_rows).alias("shard"), part(block_rows, 1).alias("block"), "node", "vector")
 
     def search(queries: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or shard.empty:
             return pd.DataFrame({"node": [], "root": [], "links": []}, dtype="int64")
-        return _search(queries, shard, least, recall)
+        return _search(queries, shard, least)
 
     keys = ["group", "shard", "block"]
     found = asked.groupBy(*keys).cogroup(graphs.groupBy(*keys)).applyInPandas(search, "node long, root long, links long")

@@ -6,7 +6,7 @@ import pickle
 import numpy as np
 import pandas as pd
 
-from patronage.llm.embeddings import _search, near_duplicate_vectors
+from patronage.llm.embeddings import _build, _search, near_duplicate_vectors
 from patronage.llm.graph_search import SmallWorld
 
 
@@ -50,8 +50,8 @@ def links_found(pairs, single):
     v = np.concatenate([v, v[single:] + 1e-3])
     v /= np.linalg.norm(v, axis=1, keepdims=True)
     nodes = np.arange(len(v))
-    shard = pd.DataFrame({"graph": [pickle.dumps((SelfOnly(v), v, nodes, np.ones(len(v), int)))]})
-    return _search(pd.DataFrame({"node": nodes, "vector": list(v)}), shard, 0.98, 0.99).links.sum()
+    rows = pd.DataFrame({"group": "1", "shard": 0, "node": nodes, "vector": list(v), "copies": 1})
+    return _search(rows, _build(rows, 0.98, 0.99, SelfOnly), 0.98).links.sum()
 
 
 def test_few_links_are_not_missed():
@@ -62,6 +62,22 @@ def test_links_that_no_beam_finds_are_not_missed():
     assert links_found(pairs=1500, single=0) == 3000
 
 
+def test_large_shard_without_links_is_searched_through_its_graph():
+    """Planted neighbours set the beam; held-out neighbours of other rows are then found with it."""
+    rng = np.random.default_rng(5)
+    v = rng.normal(size=(6000, 32))
+    v /= np.linalg.norm(v, axis=1, keepdims=True)
+    rows = pd.DataFrame({"group": "1", "shard": 0, "node": np.arange(6000), "vector": list(v), "copies": 1})
+    shard = _build(rows, 0.98, 0.99)
+    assert 0 < pickle.loads(shard.graph.iloc[0])[-1] < 1000
+    assert _search(rows, shard, 0.98).links.sum() == 0
+    near = v[1:4000:2] + rng.normal(size=(2000, 32)) * 0.02
+    near /= np.linalg.norm(near, axis=1, keepdims=True)
+    true = (near @ v.T >= 0.98).sum()
+    asked = pd.DataFrame({"node": np.arange(10_000, 12_000), "vector": list(near)})
+    assert true > 1000 and _search(asked, shard, 0.98).links.sum() >= 0.99 * true
+
+
 def test_graph_finds_the_nearest():
     rng = np.random.default_rng(4)
     v = rng.normal(size=(3000, 16))
