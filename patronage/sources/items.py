@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-from patronage.sources.catalog import log_preview, new_version
+from patronage.sources.catalog import log_preview, new_version, quote
 from patronage.sources.files import new_work_dir
 
 log = logging.getLogger("patronage")
@@ -106,16 +106,14 @@ NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 JSON_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
 
-def parse_items(items: DataFrame, schema: StructType, column: str = "item") -> DataFrame:
-    """Each line parsed with the schema, plus whether it is a well-formed object (``_ok``).
+def attribute_values(line: Column, schema: StructType) -> list[Column]:
+    """A column for each attribute of the JSON object in a line.
 
-    An attribute that does not fit its column's type is NULL; the item stays. A
-    number in a string column keeps its text: as parsing would respell it
-    (18159.70 as 18159.7), it is taken from the line with all numbers quoted.
+    An attribute that does not fit its column's type is NULL. A number in a
+    string column keeps its text: as parsing would respell it (18159.70 as
+    18159.7), it is taken from the line with all numbers quoted.
     """
-    line = F.col(column)
     parsed = F.from_json(line, schema)
-    blank, ok = is_blank(line), is_object(line)
     texts = StructType([f for f in schema.fields if isinstance(f.dataType, StringType)])
     quoted = F.from_json(F.regexp_replace(line, NEXT_NUMBER, '$1"$2"'), texts) if texts.fields else None
 
@@ -125,11 +123,17 @@ def parse_items(items: DataFrame, schema: StructType, column: str = "item") -> D
         text = quoted[field.name]
         return F.when(text.rlike(JSON_NUMBER), text).otherwise(parsed[field.name])
 
+    return [value(f).alias(f.name) for f in schema.fields]
+
+
+def parse_items(items: DataFrame, schema: StructType, column: str = "item") -> DataFrame:
+    """Each line's attributes by the schema, plus whether it is a well-formed object (``_ok``)."""
+    line = F.col(column)
     return items.select(
         line.alias("_line"),
-        blank.alias("_blank"),
-        ok.alias("_ok"),
-        *[value(f).alias(f.name) for f in schema.fields],
+        is_blank(line).alias("_blank"),
+        is_object(line).alias("_ok"),
+        *attribute_values(line, schema),
     )
 
 
@@ -138,7 +142,7 @@ def items_to_table(
 ) -> DataFrame:
     """One row per well-formed item line, one column per attribute."""
     schema = schema or infer_item_schema(items, column, hints)
-    return parse_items(items, schema, column).where("_ok").select(*[f.name for f in schema.fields])
+    return parse_items(items, schema, column).where("_ok").select(*[quote(f.name) for f in schema.fields])
 
 
 def bad_lines(items: DataFrame, schema: StructType, column: str = "item") -> DataFrame:
@@ -179,7 +183,7 @@ def snapshot_items(
         F.count_if(~F.col("_ok") & ~F.col("_blank")).alias("bad"),
     )
     with new_version(items.sparkSession, f"{root.rstrip('/')}/{collection}") as made:
-        counted.where("_ok").select(*[f.name for f in schema.fields]).write.mode("append").parquet(made["folder"])
+        counted.where("_ok").select(*[quote(f.name) for f in schema.fields]).write.mode("append").parquet(made["folder"])
         made["schema"] = schema
     metrics, path = obs.get, made["folder"]
     log.info("items %s: %d rows, %d bad lines at %s", collection, metrics["rows"], metrics["bad"], path)

@@ -44,6 +44,22 @@ def valid_order_stream(
     return join_row_counts(qualifying, counts).select(*silver.ORDER_COLUMNS)
 
 
+def orders_awaiting_customers(raw_orders: DataFrame, raw_customers: DataFrame, clock: RunClock, shares: int = 8) -> DataFrame:
+    """Validate arriving orders while customers arrive too, in any order (stream-stream join).
+
+    Orders wait in the state store until their customer comes, and stay for
+    further rows of that customer; customer rows that clean to the same values
+    count once. As no time bounds the wait, the state grows with both inputs:
+    on a large stream keep it in the RocksDB state store. A customer's orders are
+    spread over ``shares`` keys, so that no single task holds all of a busy one.
+    """
+    arrived = silver.cleaned_customer_values(raw_customers).dropDuplicates()
+    known = arrived.select("customer_id", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"))
+    orders = silver.qualifying_orders(silver.clean_orders(raw_orders), clock)
+    waiting = orders.withColumn("share", F.pmod(F.xxhash64(*silver.ORDER_COLUMNS), F.lit(shares)).cast("int"))
+    return waiting.join(known, ["customer_id", "share"]).select(*silver.ORDER_COLUMNS)
+
+
 def order_fact_stream(silver_orders: DataFrame, customers: DataFrame, clock: RunClock) -> DataFrame:
     """Extend the order fact table as silver orders arrive."""
     return gold.order_fact(silver_orders, customers, clock)
