@@ -15,7 +15,7 @@ from patronage.operators.components import connected_components
 from patronage.sources.files import stored
 
 AUDITED = 512
-BATCH = 1024
+BATCH = 512
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -66,31 +66,40 @@ def _build(rows: pd.DataFrame, least: float, recall: float, graph: type = SmallW
     return rows[["group", "shard"]].head(1).assign(graph=[shard])
 
 
-def _linked(world: SmallWorld, exact: np.ndarray, queries: np.ndarray, least: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, shard row) with a cosine of ``least`` or more; a beam full of them is doubled."""
-    found, left = [], np.arange(len(queries))
-    while len(left):
-        full = []
-        rows_at_once = max(16, BATCH * 64 // max(beam, 64))
-        for i in range(0, len(left), rows_at_once):
-            some = left[i : i + rows_at_once]
-            near, sims = world.search(queries[some], beam)
-            close = (near != NONE) & (sims >= least - 1e-4)
-            crowded = close.all(1) & (beam < len(exact))
-            full.append(some[crowded])
-            q, k = np.nonzero(close & ~crowded[:, None])
-            found.append((some[q], near[q, k]))
-        left, beam = np.concatenate(full), beam * 2
+def _compared(exact: np.ndarray, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs (query, shard row) with a cosine of ``least`` or more, from every comparison."""
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+    for i in range(0, len(queries), BATCH):
+        cosines = queries[i : i + BATCH] @ exact.T
+        # Sums in another order differ in the last digits, so close calls are added up alike everywhere.
+        a, b = np.nonzero(np.abs(cosines - least) < 1e-9)
+        cosines[a, b] = np.einsum("nd,nd->n", queries[i + a], exact[b])
+        a, b = np.nonzero(cosines >= least)
+        found.append((i + a, b))
     a, b = (np.concatenate(x) for x in zip(*found))
-    sure = np.einsum("nd,nd->n", queries[a], exact[b]) >= least  # in double precision
-    return a[sure], b[sure]
+    return a, b
 
 
-def _compared(exact: np.ndarray, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs (query, shard row) with a cosine of ``least`` or more, from every comparison."""
-    a, b = np.nonzero(queries @ exact.T >= least - 1e-9)
-    sure = np.einsum("nd,nd->n", queries[a], exact[b]) >= least
-    return a[sure], b[sure]
+def _linked(world: SmallWorld, exact: np.ndarray, queries: np.ndarray, least: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (query, shard row) with a cosine of ``least`` or more that a search of this width finds.
+
+    A query whose beam is full of links lies in a large group and has more of
+    them; it is compared with the whole shard.
+    """
+    found, crowded = [], []
+    rows_at_once = max(16, BATCH * 64 // max(beam, 64))
+    for i in range(0, len(queries), rows_at_once):
+        near, sims = world.search(queries[i : i + rows_at_once], beam)
+        close = (near != NONE) & (sims >= least - 1e-4)
+        full = close.all(1)
+        crowded.append(i + np.flatnonzero(full))
+        q, k = np.nonzero(close & ~full[:, None])
+        found.append((i + q, near[q, k]))
+    a, b = (np.concatenate(x) for x in zip(*found))
+    sure = np.einsum("nd,nd->n", queries[a], exact[b]) >= least  # in double precision
+    rest = np.concatenate(crowded)
+    c, d = _compared(exact, queries[rest], least)
+    return np.concatenate([a[sure], rest[c]]), np.concatenate([b[sure], d])
 
 
 def _search(queries: pd.DataFrame, shard: pd.DataFrame, least: float) -> pd.DataFrame:
@@ -104,9 +113,7 @@ def _search(queries: pd.DataFrame, shard: pd.DataFrame, least: float) -> pd.Data
     if beam:
         a, b = _linked(world, exact, vectors, least, beam)
     else:
-        parts = [_compared(exact, vectors[i : i + AUDITED], least) for i in range(0, len(own), AUDITED)]
-        a = np.concatenate([i * AUDITED + part[0] for i, part in enumerate(parts)])
-        b = np.concatenate([part[1] for part in parts])
+        a, b = _compared(exact, vectors, least)
     real = b < len(nodes)  # not planted
     a, b = a[real], b[real]
     other = own[a] != nodes[b]
@@ -128,7 +135,7 @@ def _search(queries: pd.DataFrame, shard: pd.DataFrame, least: float) -> pd.Data
 
 def near_duplicate_vectors(
     vectors: DataFrame, least: float = 0.98, vec_id: str = "vec_id", vector: str = "embedding", label: str = "label",
-    recall: float = 0.99, shard_rows: int = 16_384, block_rows: int = 4_096,
+    recall: float = 0.999, shard_rows: int = 16_384, block_rows: int = 4_096,
 ) -> DataFrame:
     """Links between vectors of one label with a cosine of ``least`` or more.
 
