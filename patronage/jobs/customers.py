@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.config import DUMP_CLOCK, RunClock
 from patronage.jobs import gold as gold_jobs
 from patronage.jobs import raw
-from patronage.plans import activity, customers, silver, support
+from patronage.plans import activity, customers, silver, support, timeline
 from patronage.sources.files import stored
 from patronage.sources.items import items_to_table
 
@@ -50,3 +50,11 @@ def churn_risk(spark: SparkSession, source_dir: str, cut: dt.date = CHURN_CUT) -
 def support_response_times(spark: SparkSession, source_dir: str) -> DataFrame:
     """Waits for the first agent reply to a support ticket, per month and channel."""
     return support.response_times(items_to_table(raw.support_items(spark, source_dir), support.TICKETS))
+
+
+def customer_timeline(spark: SparkSession, source_dir: str, clock: RunClock = DUMP_CLOCK) -> DataFrame:
+    """Each customer's registration, valid orders and support tickets, in order."""
+    registered = silver.cleaned_customer_values(raw.customers(spark, source_dir), carried=["created_at"])
+    known, clean = gold_jobs.silver_inputs(spark, source_dir, clock)
+    tickets = items_to_table(raw.support_items(spark, source_dir), timeline.TICKETS)
+    return timeline.customer_timeline(registered, silver.valid_orders(clean, known, clock), tickets)

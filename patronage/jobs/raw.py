@@ -8,6 +8,7 @@ from patronage.sources.files import source_table
 
 CUSTOMERS = "crm_customers"
 ORDERS = "crm_orders"
+ORDER_LINES = "crm_order_lines"
 PRODUCTS = "crm_products"
 SUPPORT_ITEMS = "support_items"
 CAMPAIGN_ITEMS = "campaign_items"
@@ -22,6 +23,10 @@ def orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return source_table(spark, source_dir, ORDERS)
 
 
+def order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return source_table(spark, source_dir, ORDER_LINES)
+
+
 def products(spark: SparkSession, source_dir: str) -> DataFrame:
     return source_table(spark, source_dir, PRODUCTS)
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.config import CleaningRules, Environment, RunClock
 from patronage.plans import gold, silver
-from patronage.sources import crawler, items, relational
+from patronage.sources import crawler, items, relational, runs
 from patronage.sources.catalog import Published, publish_table, read_table, reopen_tables
 
 log = logging.getLogger("patronage")
@@ -81,6 +81,27 @@ def publish_gold(
     return [fact, profiles]
 
 
+# The column of each gold table whose sum is recorded with a run.
+GOLD_TOTALS = {"order_fact": "total_amount", "customer_profile": "total_spend"}
+
+
+def publish_gold_run(
+    spark: SparkSession, silver_db: str, gold_db: str, root: str, clock: RunClock, rules: CleaningRules | None = None, keep: int = 3
+) -> str:
+    """Publish both gold tables as one run, labelled with its day, so that they change at once.
+
+    ``sources.runs.restore_run`` goes back to one of the latest ``keep`` runs. ``gold_db`` and ``root``
+    must not hold gold tables of ``publish_gold``.
+    """
+    check_catalog(spark, silver_db, ["customers", "orders"])
+    customers, orders = read_table(spark, silver_db, "customers"), read_table(spark, silver_db, "orders")
+    tables = {
+        "order_fact": gold.order_fact(orders, customers, clock),
+        "customer_profile": gold.customer_profile(customers, orders, clock, rules),
+    }
+    return runs.publish_run(spark, root, gold_db, tables, GOLD_TOTALS, str(clock.as_of), keep)
+
+
 def bronze_roots(bronze_root: str) -> list[crawler.CrawlRoot]:
     """The crawl roots of a bronze zone: one folder per database, one dataset per collection."""
     base = bronze_root.rstrip("/")

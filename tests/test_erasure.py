@@ -1,4 +1,4 @@
-"""Erasing rows from published files, also when a run stops half-way. All rows are made up."""
+"""Erasing and handing over customers' rows, also when a run stops half-way. All rows are made up."""
 
 import os
 import shutil
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from patronage.config import Environment
 from patronage.plans.erasure import CUSTOMER_TABLES, erase_customers
+from patronage.plans.handover import export_customers
 from patronage.sources import catalog, erasure, fs
 
 
@@ -80,3 +81,21 @@ def test_customers_leave_every_table(spark, scratch):
     left = all_files(spark, f"{env.zone_root('bronze')}/UserService").collect()
     assert sorted(map(str, map(tuple, left))) == sorted(map(str, [(2, "b@x.org"), (None, ""), (None, None), (3, "a@x.org")]))
     assert erase_customers(spark, env, listed).agg(F.sum("rows_removed")).first()[0] == 0
+
+
+def test_customers_get_their_own_rows_and_no_others(spark, scratch):
+    env = Environment("handover", scratch)
+    rows = [("1", " A@x.org"), ("1", " A@x.org"), ("2", "b@x.org"), (None, "a@X.org "), (None, ""), ("4", ""), ("3", "a@x.org")]
+    people = spark.createDataFrame(rows, "customer_id string, email string").withColumn("customer_id", F.col("customer_id").cast("long"))
+    for zone, table, _ in CUSTOMER_TABLES:
+        df = people.withColumn("customer_id", F.col("customer_id").cast("string")) if table == "customersupport" else people
+        catalog.publish_table(df, env.zone_root(zone), env.database(zone), table)
+    listed = spark.createDataFrame([(1,), (1,), (3,), (4,), (None,), (77,)], "customer_id long")
+    for _ in range(2):
+        got = {(r.customer_id, r.zone, r.table_name): r.row_count for r in export_customers(spark, env, listed, f"{scratch}/out").collect()}
+        assert got == {
+            (c, z, t): n + ((z, t) == ("bronze", "customers") and c in (1, 3)) for c, n in ((1, 2), (3, 1), (4, 1), (77, 0)) for z, t, _ in CUSTOMER_TABLES
+        }
+    assert len(catalog.versions(spark, f"{scratch}/out")) == 1
+    mine = spark.read.parquet(f"{catalog.current_folder(spark, f'{scratch}/out')}/for_customer=1/from_table=bronze.customers")
+    assert sorted(map(tuple, mine.collect()), key=str) == [(1, " A@x.org"), (1, " A@x.org"), (None, "a@X.org ")]
