@@ -94,3 +94,16 @@ def decode_pieces(ids: Column, model: str) -> Column:
         return _decode(ids, model)
 
     return F.arrow_udf(udf, "string")(ids)
+
+
+def round_trip(text: Column, model: str) -> Column:
+    """Struct of a text's ``ids`` and of the text ``decoded`` from them, as the two functions above give them.
+
+    Each text is encoded once, which asking for both in turn would do twice.
+    """
+
+    def udf(texts: pa.Array) -> pa.Array:
+        ids = _encode(texts, model)
+        return pa.StructArray.from_arrays([ids, _decode(ids, model)], ["ids", "decoded"])
+
+    return F.arrow_udf(udf, "ids array<int>, decoded string")(text)

@@ -41,12 +41,12 @@ def piece_tokens(spark: SparkSession, sf_dir: str, model: str | None = None) ->
     """Digests of each document's token ids and of the text decoded from them."""
     model = model or default_model()
     docs = source_table(spark, sf_dir, "documents")
-    ids = docs.select("doc_id", pieces.encode_pieces(docs.text, model).alias("ids"))
+    ids = docs.select("doc_id", pieces.round_trip(docs.text, model).alias("t")).select("doc_id", "t.*")
     return ids.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         _sha256(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
-        _sha256(pieces.decode_pieces(F.col("ids"), model)).alias("decoded_sha256"),
+        _sha256(F.col("decoded")).alias("decoded_sha256"),
     )
 
 

@@ -27,9 +27,10 @@ def test_pieces_equal_the_library(spark):
     model = queries.default_model()
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     df = df.withColumn("ids", pieces.encode_pieces(df.text, model))
-    found = df.select("doc_id", "ids", pieces.decode_pieces(F.col("ids"), model)).collect()
+    found = df.select("doc_id", "ids", pieces.decode_pieces(F.col("ids"), model), pieces.round_trip(df.text, model)).collect()
     library = sentencepiece.SentencePieceProcessor(model_file=model)
-    for i, ids, text in found:
+    for i, ids, text, both in found:
+        assert both == (ids, text)
         assert ids == library.encode(texts[i] or "")
         assert text == library.decode(ids)
 
