@@ -2,7 +2,7 @@
 
 Host labels are reversed (``www.example.com`` becomes ``com.example.www.``), so
 that a domain and all its subdomains are one interval of the sorted keys. Rules
-and urls are sorted together in ranges of that key; a sweep over each range
+and urls are sorted together in ranges of that key and the path; a sweep over each range
 keeps a stack of the rules whose intervals are still open.
 """
 
@@ -86,18 +86,20 @@ def judge_urls(
     urls = urls.withColumn("_key", reversed_host(F.col("_host")))
     bounds = _range_bounds(urls, ranges)
 
-    def part(key: Column) -> Column:
-        return F.size(F.filter(bounds, lambda b: b <= key))
+    def part(key: Column, path: Column) -> Column:
+        return F.size(F.filter(bounds, lambda b: (b.key < key) | ((b.key == key) & (b.path <= path))))
 
-    past = F.concat("_key", F.lit("\U0010ffff"))
+    # A rule fits urls of its own host from its path on, and any path of the subdomains, which follow.
+    first = part(F.col("_key"), F.col("path"))
+    last = part(F.concat("_key", F.lit("\U0010ffff")), F.lit(""))
     sides = urls.select(
-        part(F.col("_key")).alias("_part"), "_key", "_is_url", F.col("_urlpath").alias("_path"), "_host",
+        part(F.col("_key"), F.col("_urlpath")).alias("_part"), "_key", "_is_url", F.col("_urlpath").alias("_path"), "_host",
         F.lit(None).cast("string").alias("_rule"), F.lit(None).cast("string").alias("_verdict"),
     ).unionByName(
         rules.where("host IS NOT NULL AND path IS NOT NULL AND verdict IS NOT NULL")
         .withColumn("_key", reversed_host(F.translate("host", UPPER, LOWER)))
         .select(
-            F.explode(F.sequence(part(F.col("_key")), part(past))).alias("_part"), "_key",
+            F.explode(F.sequence(first, last)).alias("_part"), "_key",
             F.lit(False).alias("_is_url"), F.col("path").alias("_path"), F.lit("").alias("_host"),
             F.concat("host", "path").alias("_rule"), F.col("verdict").alias("_verdict"),
         )
@@ -116,9 +118,11 @@ def judge_urls(
 
 
 def _range_bounds(urls: DataFrame, ranges: int) -> Column:
-    """Keys that cut the sorted urls into ranges, read off a bounded sample of 20 keys a range.
+    """Keys and paths that cut the sorted urls into ranges, read off a bounded sample of 20 urls a range.
 
-    They only spread the work; any bounds give the same verdicts.
+    They only spread the work, also that of one host with very many paths; any
+    bounds give the same verdicts.
     """
-    keys = sorted(r[0] for r in urls.select("_key").orderBy(F.xxhash64("_key", "_urlpath")).limit(20 * ranges).collect())
-    return F.array(*(F.lit(k) for k in sorted(set(keys[20::20])))).cast("array<string>")
+    sample = urls.select("_key", "_urlpath").orderBy(F.xxhash64("_key", "_urlpath")).limit(20 * ranges).collect()
+    cuts = sorted(set(sorted(map(tuple, sample))[20::20]))
+    return F.array(*(F.struct(F.lit(k), F.lit(p)) for k, p in cuts)).cast("array<struct<key: string, path: string>>")
