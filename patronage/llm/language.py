@@ -17,6 +17,9 @@ LETTER = regex.compile(r"\p{L}")
 PIECE_BYTES = 1 << 14
 LEVEL = 7
 
+# Slots for each text of a language's sample; few of its texts then meet another in their slot.
+SLOTS = 8
+
 
 def learn_dictionaries(
     labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int = 400, chars: int = 600
@@ -26,12 +29,15 @@ def learn_dictionaries(
     From ``labelled`` it takes up to ``sample`` texts a language, spread by
     their hashes, and up to ``chars`` characters of each: a bounded sample,
     whatever the size of the table. Null labels and texts are left out, and of
-    equal texts only one is taken.
+    equal texts only one is taken. Each task first brings its texts down to one
+    for each of a fixed number of slots, so no task grows with the table.
     """
     rows = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
     rows = rows.select(F.col(lang).alias("lang"), F.left(F.trim(text), F.lit(chars)).alias("text"))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    picked = rows.withColumn("n", F.dense_rank().over(order)).where(F.col("n") <= sample).distinct()
+    keyed = rows.select("lang", "text", F.xxhash64("text").alias("key"))
+    slots = keyed.groupBy("lang", F.pmod("key", F.lit(SLOTS * sample)).alias("slot")).agg(F.min(F.struct("key", "text")).alias("t"))
+    order = Window.partitionBy("lang").orderBy("t")
+    picked = slots.select("lang", "t.text", F.row_number().over(order).alias("n")).where(F.col("n") <= sample)
     parts: dict[str, list[str]] = {}
     for r in picked.orderBy("lang", "n").collect():
         parts.setdefault(r.lang, []).append(r.text)
