@@ -16,10 +16,10 @@ import inspect
 import logging
 
 from patronage.config import Environment, RunClock
-from patronage.jobs import customers, enrichment, gold, ingest, quality, reports, silver, streams, zones
+from patronage.jobs import customers, enrichment, gold, ingest, products, quality, reports, silver, streams, zones
 from patronage.session import build_session
 
-MODULES = [silver, gold, reports, quality, customers, enrichment, ingest, zones, streams]
+MODULES = [silver, gold, reports, quality, customers, products, enrichment, ingest, zones, streams]
 
 
 def find_job(name: str):
