@@ -83,3 +83,21 @@ def test_recommendations_are_new_sold_and_blind_to_later_orders(spark):
     assert sum(liked) > 0.9 * len(liked)
     again = recommendations.recommend_products(valid.where(f"order_date <= DATE'{cut}'").repartition(5), sold.repartition(3), listed, cut)
     assert sorted(got.collect()) == sorted(again.collect())
+
+
+def test_neighbours_are_sent_to_blocks_of_customers_and_not_to_each_buyer(spark, monkeypatch):
+    valid, sold, _, _ = shop(spark)
+    listed = spark.createDataFrame([(p, None, p % 5 != 0) for p in range(45)], PRODUCTS)
+    whole = recommendations.recommend_products(valid, sold, listed, dt.date(2026, 4, 1)).collect()
+    seen, plain = [], recommendations.skew_join
+
+    def join(big, small, key, *how):
+        if "others" in small.columns:
+            seen.append(big.count())
+        return plain(big, small, key, *how)
+
+    monkeypatch.setattr(recommendations, "skew_join", join)
+    monkeypatch.setattr(recommendations, "BLOCK_LINES", 400)
+    split = recommendations.recommend_products(valid, sold, listed, dt.date(2026, 4, 1)).collect()
+    blocks = 1 + sold.count() // 400
+    assert sorted(whole) == sorted(split) and blocks > 1 and 0 < seen[0] <= 40 * blocks
