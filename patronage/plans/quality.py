@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField
 
 from patronage.config import CleaningRules, RunClock
 from patronage.functions import digits_only, matches_email, normalize_email, standardize_country
@@ -81,42 +83,42 @@ APPROX_RSD = 0.0141
 def column_profile(tables: dict[str, DataFrame], approximate: bool = False, rsd: float = APPROX_RSD) -> DataFrame:
     """One row per (table, column): rows, nulls, distinct non-null values, empty strings.
 
-    Each table is scanned once with all its column statistics in one
-    aggregation. Exact distinct counts use Spark's distinct-aggregate rewrite;
-    the approximate variant uses HyperLogLog++ sketches, which merge map-side
-    and need no distinct shuffle.
+    Exact distinct counts take each column on its own, which reads no more of a
+    columnar file and keeps in a task's memory the values of one column, never
+    those of all. The approximate variant uses HyperLogLog++ sketches, which
+    merge map-side and need no distinct shuffle, for all columns in one scan.
     """
     parts = []
     for name, df in tables.items():
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for i, field in enumerate(df.schema.fields):
-            c = field.name
-            is_string = isinstance(field.dataType, StringType)
-            aggs.append(F.count_if(F.col(c).isNull()).alias(f"n{i}"))
-            if approximate:
-                aggs.append(F.approx_count_distinct(c, rsd).alias(f"d{i}"))
-            else:
-                aggs.append(F.count_distinct(c).alias(f"d{i}"))
-            aggs.append((F.count_if(F.col(c) == "") if is_string else F.lit(0).cast("bigint")).alias(f"e{i}"))
-        stats = df.agg(*aggs)
-        rows = F.array(
-            *[
-                F.struct(
-                    F.lit(name).alias("table_name"),
-                    F.lit(field.name).alias("column_name"),
-                    F.col("_rows").alias("rows"),
-                    F.col(f"n{i}").cast("bigint").alias("nulls"),
-                    F.col(f"d{i}").cast("bigint").alias("distinct_values"),
-                    F.col(f"e{i}").cast("bigint").alias("empty_strings"),
-                )
-                for i, field in enumerate(df.schema.fields)
-            ]
-        )
-        parts.append(stats.select(F.explode(rows).alias("r")).select("r.*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        fields = df.schema.fields
+        for group in [fields] if approximate else [[field] for field in fields]:
+            parts.append(_profile(name, df, group, rsd if approximate else None))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _profile(name: str, df: DataFrame, fields: list[StructField], rsd: float | None) -> DataFrame:
+    """The profile of some columns, in one aggregation; distinct values are exact without ``rsd``."""
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for i, field in enumerate(fields):
+        c = field.name
+        aggs.append(F.count_if(F.col(c).isNull()).alias(f"n{i}"))
+        aggs.append((F.count_distinct(c) if rsd is None else F.approx_count_distinct(c, rsd)).alias(f"d{i}"))
+        is_string = isinstance(field.dataType, StringType)
+        aggs.append((F.count_if(F.col(c) == "") if is_string else F.lit(0).cast("bigint")).alias(f"e{i}"))
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(name).alias("table_name"),
+                F.lit(field.name).alias("column_name"),
+                F.col("_rows").alias("rows"),
+                F.col(f"n{i}").cast("bigint").alias("nulls"),
+                F.col(f"d{i}").cast("bigint").alias("distinct_values"),
+                F.col(f"e{i}").cast("bigint").alias("empty_strings"),
+            )
+            for i, field in enumerate(fields)
+        ]
+    )
+    return df.agg(*aggs).select(F.explode(rows).alias("r")).select("r.*")
 
 
 def latest_rows(changes: DataFrame, key: str, order_by: str = "updated_at") -> DataFrame:

@@ -3,7 +3,7 @@
 import re
 
 from compare import data_dir
-from patronage.jobs import gold, reports, silver
+from patronage.jobs import gold, quality, reports, silver
 
 
 def physical(df):
@@ -46,3 +46,9 @@ def test_both_sides_of_order_joins_are_shuffled_for_the_join(spark):
         assert len(re.findall(r"hashpartitioning\(customer_id#\d+L?, _spread#\d+L?", plan)) == 2
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_exact_profiles_hold_one_column_at_a_time(spark):
+    """Counting distinct values of several columns at once keeps all their values in one task."""
+    plan = physical(quality.bronze_column_profile(spark, data_dir("sf0.01")))
+    assert "Expand" not in plan and "partial_count(distinct" in plan
