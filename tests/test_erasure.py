@@ -1,5 +1,6 @@
 """Erasing and handing over customers' rows, also when a run stops half-way. All rows are made up."""
 
+import glob
 import os
 import shutil
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.config import Environment
+from patronage.plans import handover
 from patronage.plans.erasure import CUSTOMER_TABLES, erase_customers
 from patronage.plans.handover import export_customers
 from patronage.sources import catalog, erasure, fs
@@ -99,3 +101,18 @@ def test_customers_get_their_own_rows_and_no_others(spark, scratch):
     assert len(catalog.versions(spark, f"{scratch}/out")) == 1
     mine = spark.read.parquet(f"{catalog.current_folder(spark, f'{scratch}/out')}/for_customer=1/from_table=bronze.customers")
     assert sorted(map(tuple, mine.collect()), key=str) == [(1, " A@x.org"), (1, " A@x.org"), (None, "a@X.org ")]
+
+
+def test_many_customers_are_written_by_several_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(handover, "ROWS_PER_FILE", 100, raising=False)
+    monkeypatch.setattr(handover, "FILES_PER_TASK", 4, raising=False)
+    env = Environment("handover_tasks", scratch)
+    orders = spark.range(300).selectExpr("if(id < 15, id, 0) AS customer_id", "id AS order_id", "'' AS email")
+    for zone, table, _ in CUSTOMER_TABLES:
+        catalog.publish_table(orders if (zone, table) == ("silver", "orders") else orders.limit(0), env.zone_root(zone), env.database(zone), table)
+    found = export_customers(spark, env, orders, f"{scratch}/out").where("row_count > 0")
+    assert {r.customer_id: r.row_count for r in found.collect()} == {0: 286} | {c: 1 for c in range(1, 15)}
+    files = glob.glob(f"{catalog.current_folder(spark, f'{scratch}/out')}/for_customer=*/from_table=silver.orders/*.parquet")
+    assert len({os.path.basename(f).split("-")[1] for f in files}) > 1
+    assert sum("for_customer=0/" in f for f in files) > 1
+    assert sorted(r.order_id for r in spark.read.parquet(*files).collect()) == list(range(300))
