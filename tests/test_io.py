@@ -7,6 +7,7 @@ import shutil
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from compare import data_dir, duckdb_rows, spark_rows
 from patronage.__main__ import find_job
@@ -99,6 +100,16 @@ def test_items_flatten_to_union_of_attributes(spark):
     assert sorted(r.item for r in bad) == ['[1, 2]', '{"id": 4, "code": "trunc']
 
 
+def test_items_are_parsed_once_for_all_attributes(spark, capsys):
+    names = [f"a{i}" for i in range(9)]
+    lines = spark.createDataFrame([(json.dumps({n: i for i, n in enumerate(names)}),)], "item string")
+    table = items.items_to_table(lines, schema=StructType.fromDDL(", ".join(f"{n} {'string' if n > 'a4' else 'bigint'}" for n in names)))
+    assert tuple(table.first()) == (0, 1, 2, 3, 4, "5", "6", "7", "8")
+    capsys.readouterr()
+    table.explain()
+    assert 0 < capsys.readouterr().out.count("from_json(") < len(names)
+
+
 def test_item_snapshot_counts_rows_and_bad_lines(spark, scratch):
     df = spark.createDataFrame([(line,) for line in ITEM_LINES], "item string")
     snap = items.snapshot_items(df, scratch, "Things", hints={"id": "string"})
