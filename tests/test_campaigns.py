@@ -4,10 +4,10 @@ import datetime as dt
 from decimal import Decimal
 
 from compare import data_dir
-from patronage.config import DUMP_CLOCK, RunClock
+from patronage.config import DUMP_CLOCK, CleaningRules, RunClock
 from patronage.jobs import enrichment, ingest, raw
 from patronage.plans import silver
-from patronage.plans.campaigns import campaign_response
+from patronage.plans.campaigns import campaign_response, segment_sizes
 
 CODES = {"MEXICO": "MX", "BRASIL": "BR", "GB": "UK", "SPAIN": "ES", "ESPAÑA": "ES", "NETHERLANDS": "NL", "NEDERLAND": "NL"}
 
@@ -47,6 +47,20 @@ def test_hand_worked_campaigns(spark):
     }
 
 
+def test_campaigns_meet_sums_instead_of_customers(spark):
+    """However many customers there are, a country has one row for each segment and first day."""
+    days = "array(named_struct('day', DATE'2026-01-01', 'orders', 2L, 'spend', 5.00BD))"
+    known = spark.range(300).selectExpr("array('US') AS countries", f"if(id % 3 = 0, {days}, NULL) AS days")
+    starts = spark.createDataFrame([(day("2025-12-01"),), (day("2026-02-01"),)], "starts date")
+    found = segment_sizes(known, starts, CleaningRules()).where("audience > 0").collect()
+    assert {(r.in_segment, str(r.starts), int(r.audience), int(r.responders), int(r.orders), int(r.spend)) for r in found} == {
+        ("Inactive", "2025-12-01", 300, 100, 200, 500),
+        ("Inactive", "2026-02-01", 200, 0, 0, 0),
+        ("Active", "2026-02-01", 100, 0, 0, 0),
+    }
+    assert len(found) == 3
+
+
 def test_equals_a_plain_count(spark):
     folder, as_of = data_dir("sf0.01"), DUMP_CLOCK.as_of
     countries, orders = {}, {}
