@@ -11,6 +11,7 @@ from patronage.operators.joins import customer_row_counts, join_row_counts
 from patronage.plans import gold, silver
 from patronage.plans.quality import latest_rows
 from patronage.streaming.runner import append_to_files, for_each_batch, run_until_done
+from patronage.streaming.waiting import WaitingOrders
 
 BATCH = "batch_id"
 
@@ -44,20 +45,17 @@ def valid_order_stream(
     return join_row_counts(qualifying, counts).select(*silver.ORDER_COLUMNS)
 
 
-def orders_awaiting_customers(raw_orders: DataFrame, raw_customers: DataFrame, clock: RunClock, shares: int = 8) -> DataFrame:
-    """Validate arriving orders while customers arrive too, in any order (stream-stream join).
+def orders_awaiting_customers(raw_orders: DataFrame, raw_customers: DataFrame, clock: RunClock) -> WaitingOrders:
+    """Validate arriving orders while customers arrive too, in any order; ``append_stream`` runs it.
 
-    Orders wait in the state store until their customer comes, and stay for
-    further rows of that customer; customer rows that clean to the same values
-    count once. As no time bounds the wait, the state grows with both inputs:
-    on a large stream keep it in the RocksDB state store. A customer's orders are
-    spread over ``shares`` keys, so that no single task holds all of a busy one.
+    Orders wait until their customer comes, and stay for further rows of that
+    customer; customer rows that clean to the same values count once. As no time
+    bounds the wait, both inputs are kept for good, in files beside the stream's
+    progress. A batch that brings customers reads the orders kept so far, so
+    few large batches cost less than many small ones.
     """
-    arrived = silver.cleaned_customer_values(raw_customers).dropDuplicates()
-    known = arrived.select("customer_id", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"))
     orders = silver.qualifying_orders(silver.clean_orders(raw_orders), clock)
-    waiting = orders.withColumn("share", F.pmod(F.xxhash64(*silver.ORDER_COLUMNS), F.lit(shares)).cast("int"))
-    return waiting.join(known, ["customer_id", "share"]).select(*silver.ORDER_COLUMNS)
+    return WaitingOrders(orders, silver.cleaned_customer_values(raw_customers))
 
 
 def order_fact_stream(silver_orders: DataFrame, customers: DataFrame, clock: RunClock) -> DataFrame:
@@ -65,9 +63,12 @@ def order_fact_stream(silver_orders: DataFrame, customers: DataFrame, clock: Run
     return gold.order_fact(silver_orders, customers, clock)
 
 
-def append_stream(df: DataFrame, path: str, checkpoint: str) -> None:
+def append_stream(df: DataFrame | WaitingOrders, path: str, checkpoint: str) -> None:
     """Append a stream to a folder until all available input is processed."""
-    run_until_done(append_to_files(df, path, checkpoint))
+    if isinstance(df, WaitingOrders):
+        run_until_done(for_each_batch(df.arrivals(), lambda b, i: df.match_batch(b, i, path, checkpoint), checkpoint))
+    else:
+        run_until_done(append_to_files(df, path, checkpoint))
 
 
 def running_totals(silver_orders: DataFrame) -> DataFrame:
